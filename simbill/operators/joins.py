@@ -1,0 +1,22 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is ever shipped whole to every executor.
+# A rate card or plan history above it is joined by shuffle instead; adaptive
+# execution then splits any skewed partition of the large side.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``), so it never scans
+    more than ``max_rows + 1`` rows per partition even on a huge input.
+    Otherwise the frame is returned unchanged and Spark picks a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
