@@ -58,13 +58,17 @@ def exact_percentiles(
             F.array(*[F.struct(F.lit(_name(p)).alias("_p"), F.ceil(F.lit(p) * F.col("n_values")).cast("long").alias("_rank")) for p in probs])
         ).alias("_w"),
     ).select("_g", "_w._p", "_w._rank")
-    ranked = placed.join(broadcast_if_small(offsets), ["_part", "_g"]).select(
+    # Group keys may be NULL (their own group), so every join on them is null-safe.
+    off = broadcast_if_small(offsets.withColumnRenamed("_g", "_og").withColumnRenamed("_part", "_op"))
+    ranked = placed.join(off, (placed._part == off._op) & placed._g.eqNullSafe(off._og)).select(
         "_g", "_v", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("_rank")
     )
-    picked = ranked.join(broadcast_if_small(wanted), ["_g", "_rank"]).groupBy("_g").pivot("_p", [_name(p) for p in probs]).agg(
-        F.first("_v")
-    )
-    return totals.join(picked, "_g").withColumnRenamed("_g", group)
+    want = broadcast_if_small(wanted.withColumnRenamed("_g", "_wg").withColumnRenamed("_rank", "_wrank"))
+    hits = ranked.join(want, ranked._g.eqNullSafe(want._wg) & (ranked._rank == want._wrank))
+    picked = hits.groupBy("_g").pivot("_p", [_name(p) for p in probs]).agg(F.first("_v"))
+    picked = picked.withColumnRenamed("_g", "_pg")
+    out = totals.join(picked, totals._g.eqNullSafe(picked._pg)).drop("_pg")
+    return out.withColumnRenamed("_g", group)
 
 
 def approx_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float] = (0.5, 0.95), accuracy: int = 10_000) -> DataFrame:
