@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.operators.joins import broadcast_if_small
+from simbill.session import ensure_checkpoint_dir
+
 
 _ROW_BITS = 33
 
@@ -46,6 +47,11 @@ def exact_percentiles(
         F.shiftright(F.col("_id"), _ROW_BITS).alias("_part"),
         F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_row"),
     )
+    # Ranks are read twice (counted per partition, then picked), so the sorted
+    # and numbered values are written once to the checkpoint folder: both reads
+    # see the same partitioning, and the sort is never repeated.
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = placed.checkpoint()
     runs = placed.groupBy("_part", "_g").agg(F.count("*").alias("_c"), F.min("_row").alias("_first"), F.max("_v").alias("_max"))
     before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(
@@ -59,11 +65,14 @@ def exact_percentiles(
         ).alias("_w"),
     ).select("_g", "_w._p", "_w._rank")
     # Group keys may be NULL (their own group), so every join on them is null-safe.
-    off = broadcast_if_small(offsets.withColumnRenamed("_g", "_og").withColumnRenamed("_part", "_op"))
+    # ``offsets`` and ``wanted`` hold one row per (partition, group) and per
+    # (group, percentile); adaptive execution broadcasts them from their
+    # measured size, so no extra pass is spent counting them first.
+    off = offsets.withColumnRenamed("_g", "_og").withColumnRenamed("_part", "_op")
     ranked = placed.join(off, (placed._part == off._op) & placed._g.eqNullSafe(off._og)).select(
         "_g", "_v", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("_rank")
     )
-    want = broadcast_if_small(wanted.withColumnRenamed("_g", "_wg").withColumnRenamed("_rank", "_wrank"))
+    want = wanted.withColumnRenamed("_g", "_wg").withColumnRenamed("_rank", "_wrank")
     hits = ranked.join(want, ranked._g.eqNullSafe(want._wg) & (ranked._rank == want._wrank))
     picked = hits.groupBy("_g").pivot("_p", [_name(p) for p in probs]).agg(F.first("_v"))
     picked = picked.withColumnRenamed("_g", "_pg")
