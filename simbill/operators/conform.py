@@ -29,7 +29,7 @@ def _number(raw: DataFrame, table: str, name: str, target: str) -> Column:
     if isinstance(dtype, T.StringType):
         # Text that should hold a number: cast, but fail loudly on junk rather than
         # turning it into NULL.
-        cast = F.try_cast(col, target)
+        cast = col.try_cast(target)
         return F.when(col.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"{table}.{name}: value is not a number"))).otherwise(cast)
     if isinstance(dtype, (T.NumericType,)):
         return col.cast(target)
