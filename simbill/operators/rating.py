@@ -51,12 +51,25 @@ def profile_plans(profiles: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def pricing_chain(profiles: DataFrame, plans: DataFrame, rates: DataFrame, rate_extra: tuple[str, ...] = ()) -> DataFrame:
-    """Per profile row, every (plan version, rate row) it can be charged under."""
-    r = broadcast_if_small(_rates(rates, rate_extra))
+    """Per profile row, every (plan version, rate row) it can be charged under.
+
+    The rate card is joined on bundle; Spark broadcasts it by its estimated
+    size (a rate card is small at any scale) and otherwise shuffles.
+    """
+    r = _rates(rates, rate_extra)
     chain = profile_plans(profiles, plans)
     return chain.join(r, chain.bundle_id == r._r_bundle).drop("_r_bundle")
 
 
+def _dimension_side(chain: DataFrame) -> DataFrame:
+    """The pre-joined dimensions, broadcast only when a bounded count proves them small.
+
+    Spark's static estimate for a chain of joins multiplies its inputs' sizes,
+    so without this check it would rather broadcast the usage side.
+    """
+    return broadcast_if_small(chain)
+
+
 def _in_window(evt, eff, x):
     return (evt >= eff) & (evt <= x)
 
@@ -69,7 +82,7 @@ def usage_with_profile(usage: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def usage_with_plan(usage: DataFrame, profiles: DataFrame, plans: DataFrame) -> DataFrame:
     """Each usage row with every plan version in force for its profile's SIM."""
-    chain = profile_plans(profiles, plans)
+    chain = _dimension_side(profile_plans(profiles, plans))
     joined = usage.join(
         chain, (usage.pid == chain._p_pid) & _in_window(usage.evt_dttm, chain.eff_dttm, chain.x_dttm)
     )
@@ -85,7 +98,7 @@ def rate_usage(
     rate_extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rated rows: usage x profile x plan version in force x rate row, with ``cost``."""
-    chain = pricing_chain(profiles, plans, rates, rate_extra)
+    chain = _dimension_side(pricing_chain(profiles, plans, rates, rate_extra))
     joined = usage.join(
         chain, (usage.pid == chain._p_pid) & _in_window(usage.evt_dttm, chain.eff_dttm, chain.x_dttm)
     )
@@ -176,7 +189,7 @@ def _usage_by_lookup(usage: DataFrame) -> DataFrame:
 def rated_fanout_histogram(usage, profiles, plans, rates) -> DataFrame:
     """How many usage rows are charged 0, 1, 2, ... times."""
     lookups = _usage_by_lookup(usage)
-    chain = pricing_chain(profiles, plans, rates)
+    chain = _dimension_side(pricing_chain(profiles, plans, rates))
     matches = lookups.join(
         chain,
         (lookups.pid == chain._p_pid) & _in_window(lookups.evt_dttm, chain.eff_dttm, chain.x_dttm),

@@ -28,8 +28,20 @@ LOADED_AT = dt.datetime(2024, 2, 1)
 # ---------------------------------------------------------------- inputs
 
 
-def usage_rows(spark: SparkSession, landing: str, feed: str = USAGE) -> DataFrame:
-    return conform.usage_rows(raw_source.read_raw(spark, landing, feed), table=feed)
+def usage_rows(spark: SparkSession, landing: str, feed: str = USAGE, present: tuple[str, ...] = ()) -> DataFrame:
+    """Typed usage rows; ``present`` drops rows whose raw field is NULL.
+
+    The NULL test runs on the raw field, before conversion, so it is pushed to
+    the Parquet scan.
+    """
+    raw = raw_source.read_raw(spark, landing, feed)
+    for name in present:
+        raw = raw.where(F.col(name).isNotNull())
+    return conform.usage_rows(raw, table=feed)
+
+
+# Rows that pricing can ever match: a profile id and an event time.
+PRICEABLE = ("pid", "evt_dttm")
 
 
 def profile_rows(spark: SparkSession, landing: str) -> DataFrame:
@@ -208,15 +220,15 @@ def exact_duplicate_rows(spark, landing):
 
 
 def usage_with_profile(spark, landing):
-    return rating.usage_with_profile(usage_rows(spark, landing), profile_rows(spark, landing))
+    return rating.usage_with_profile(usage_rows(spark, landing, present=("pid",)), profile_rows(spark, landing))
 
 
 def usage_with_plan(spark, landing):
-    return rating.usage_with_plan(usage_rows(spark, landing), profile_rows(spark, landing), plan_rows(spark, landing))
+    return rating.usage_with_plan(usage_rows(spark, landing, present=PRICEABLE), profile_rows(spark, landing), plan_rows(spark, landing))
 
 
 def _rated(spark, landing):
-    return rating.rated_usage(usage_rows(spark, landing), *_dims(spark, landing))
+    return rating.rated_usage(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
 
 
 def rated_usage(spark, landing):
@@ -248,7 +260,7 @@ def monthly_cost_by_currency(spark, landing):
 
 
 def expired_rate_charges(spark, landing):
-    return rating.expired_rate_charges(usage_rows(spark, landing), *_dims(spark, landing))
+    return rating.expired_rate_charges(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
 
 
 def dedup_total_cost(spark, landing):
@@ -264,19 +276,19 @@ def unrated_usage(spark, landing):
 
 
 def asof_cost_by_currency(spark, landing):
-    return rating.asof_cost_by_currency(usage_rows(spark, landing), *_dims(spark, landing))
+    return rating.asof_cost_by_currency(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
 
 
 def priority_rated_cost(spark, landing):
-    return rating.priority_rated_usage(usage_rows(spark, landing), *_dims(spark, landing))
+    return rating.priority_rated_usage(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
 
 
 def sid_profile_mismatch(spark, landing):
-    return rating.sid_profile_mismatch(usage_rows(spark, landing), profile_rows(spark, landing))
+    return rating.sid_profile_mismatch(usage_rows(spark, landing, present=("pid",)), profile_rows(spark, landing))
 
 
 def usage_outside_installation(spark, landing):
-    return rating.usage_outside_installation(usage_rows(spark, landing), profile_rows(spark, landing))
+    return rating.usage_outside_installation(usage_rows(spark, landing, present=PRICEABLE), profile_rows(spark, landing))
 
 
 # ---------------------------------------------------------------- plan history and audits
