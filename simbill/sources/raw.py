@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +21,18 @@ def dataset_path(landing: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """Scan one raw feed. Schema comes from the Parquet footers, never inferred from rows."""
-    path = dataset_path(landing, table)
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    """Scan one raw feed: ``NAME.parquet`` (file or folder), else a folder ``NAME``.
+
+    Schema comes from the Parquet footers, never inferred from rows; nested
+    folders are read whole.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    try:
+        return reader.parquet(dataset_path(landing, table))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    return reader.parquet(f"{landing.rstrip('/')}/{table}")
 
 
 def check_fields(raw: DataFrame, table: str, fields: Iterable[str] | None = None) -> None:

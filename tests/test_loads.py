@@ -127,6 +127,10 @@ def test_landing_inventory_folder_datasets_and_missing_feeds(spark, landing):
     assert rows["rate_card"].bytes == (landing / "rate_card.parquet").stat().st_size
     with pytest.raises(loads.LoadError, match="profile_installation"):
         loads.check_landing(spark, str(landing))
+    store = TableStore(spark, str(landing.parent / "store"))
+    expected = pq.ParquetFile(nested / "day=1" / "part-0.parquet").metadata.num_rows
+    assert loads.load_table(spark, str(landing), store, USAGE, LOADED).rows == expected
+    assert store.read(USAGE).count() == expected
 
 
 def test_schema_check_flags_wrong_type_missing_and_extra(spark, landing):
