@@ -287,6 +287,17 @@ PROFILE_OVERLAPS = f"""WITH {PROFILE_CTE}, o AS (
 SELECT profile, sim, start_ts, end_ts, CASE WHEN prev_end = start_ts THEN 'touch' ELSE 'overlap' END AS kind
 FROM o WHERE prev_end >= start_ts"""
 
+RATE_RULE_CONFLICTS = f"""WITH {RATE_CTE}, k AS (
+    SELECT bundle_id, lower(trim(tech_cd)) AS tech_cd, cc1, cc2, prio_nbr, beg_dttm, end_dttm,
+           CAST(COALESCE(beg_dttm, DATE '0001-01-01') AS TIMESTAMP) AS s, CAST(end_dttm AS TIMESTAMP) AS e FROM r),
+o AS (SELECT *, MAX(COALESCE(e, TIMESTAMP '9999-12-31 23:59:59.999999')) OVER (
+        PARTITION BY bundle_id, tech_cd, cc1, cc2, prio_nbr ORDER BY s, e NULLS LAST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM k WHERE e IS NULL OR e >= s)
+SELECT bundle_id, tech_cd, cc1, cc2, prio_nbr, beg_dttm, end_dttm,
+       CASE WHEN prev_end = s THEN 'touch' ELSE 'overlap' END AS kind
+FROM o WHERE prev_end >= s"""
+
 PLAN_GAPS = f"""WITH {PLAN_CTE}, o AS ({_PLAN_ORDERED})
 SELECT DISTINCT asset_id, prev_end AS gap_start, eff_dttm AS gap_end FROM o WHERE eff_dttm > prev_end"""
 

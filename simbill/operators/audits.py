@@ -1,6 +1,6 @@
 """Data-quality audits: declared keys, references, missing values, bad rows.
 
-The reference data declares primary and foreign keys but nothing enforces
+The table definitions declare primary and foreign keys but nothing enforces
 them; these jobs report where the data breaks them. Child tables are
 pre-aggregated on the key before any join, so a key carried by a large share
 of rows reaches the join as a single row.

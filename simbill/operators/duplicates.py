@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.functions import clean_sum, dedup_key_columns, mb_key
+from simbill.functions import clean_sum, dedup_key_columns
 
 KEY = ("sid", "evt_dttm", "mb")
 
@@ -142,6 +142,5 @@ __all__ = [
     "duplicate_groups",
     "duplicate_summary",
     "exact_duplicate_rows",
-    "mb_key",
     "usage_by_feed",
 ]

@@ -77,6 +77,33 @@ def profile_overlaps(profiles: DataFrame) -> DataFrame:
     return out.select("profile", "sim", "start_ts", "end_ts", "kind")
 
 
+def rate_rule_conflicts(rates: DataFrame) -> DataFrame:
+    """Rate rows that make a priority-based price ambiguous.
+
+    Rows of one bundle with the same technology (trimmed, lower-cased), network
+    codes and priority compete for the same events; a row is flagged when its
+    validity starts on ('touch') or before ('overlap') the end of an earlier
+    such row. NULL validity bounds are open; inverted windows are skipped.
+    """
+    rules = rates.select(
+        "bundle_id",
+        F.lower(F.trim(F.col("tech_cd"))).alias("tech_cd"),
+        "cc1",
+        "cc2",
+        "prio_nbr",
+        F.coalesce(F.col("beg_dttm"), F.lit("0001-01-01").cast("date")).cast("timestamp_ntz").alias("_start"),
+        F.col("end_dttm").cast("timestamp_ntz").alias("_end"),
+        "beg_dttm",
+        "end_dttm",
+    ).where(F.col("_end").isNull() | (F.col("_end") >= F.col("_start")))
+    rule = F.to_json(F.struct("bundle_id", "tech_cd", "cc1", "cc2", "prio_nbr")).alias("_rule")
+    distinct = rules.groupBy(rule, "bundle_id", "tech_cd", "cc1", "cc2", "prio_nbr", "_start", "_end", "beg_dttm", "end_dttm").agg(
+        F.count("*").alias("_n")
+    )
+    out = _flag_overlaps(distinct, "_rule", "_start", "_end", F.col("_start").asc())
+    return out.select("bundle_id", "tech_cd", "cc1", "cc2", "prio_nbr", "beg_dttm", "end_dttm", "kind")
+
+
 def plan_gaps(plans: DataFrame) -> DataFrame:
     """Stretches between a SIM's versions where no version is in force."""
     distinct = _valid_windows(plans, "eff_dttm", "x_dttm").select("asset_id", "eff_dttm", "x_dttm").distinct()

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simbill.functions import clean_sum, epoch_ntz, event_date, month_start, nan_sum, tech_norm
+from simbill.functions import epoch_ntz, event_date, month_start, nan_sum, tech_norm
 from simbill.operators.duplicates import deduplicate
 from simbill.operators.joins import broadcast_if_small
 
@@ -395,7 +395,6 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
 
 __all__ = [
     "asof_cost_by_currency",
-    "clean_sum",
     "cost_breakdown",
     "cost_by_bundle",
     "cost_by_day",

@@ -61,7 +61,6 @@ def _spark_message(err: Exception) -> str:
     for marker in ("NULL in required column", "id is not a whole number", "value is not a number"):
         i = text.find(marker)
         if i >= 0:
-            start = text.rfind("[", 0, i)
             return text[i : text.find("\n", i) if "\n" in text[i:] else None].strip()
     return text.splitlines()[0] if text else repr(err)
 

@@ -20,7 +20,7 @@ from simbill.sources.tables import TableStore
 
 
 def analyses(store: TableStore) -> dict[str, DataFrame]:
-    """The reference analyses and audits over stored typed tables, by result name."""
+    """The standard analyses and audits over stored typed tables, by result name."""
     u, p, h, r = (store.read(t) for t in (USAGE, PROFILES, PLAN_HISTORY, RATE_CARD))
     rated = rating.rated_usage(u, p, h, r)
     return {

@@ -326,6 +326,10 @@ def sims_without_usage(spark, landing):
     return plan_history.sims_without_usage(plan_rows(spark, landing), usage_rows(spark, landing))
 
 
+def rate_rule_conflicts(spark, landing):
+    return plan_history.rate_rule_conflicts(rate_rows(spark, landing))
+
+
 def inverted_windows(spark, landing):
     return plan_history.inverted_windows(plan_rows(spark, landing), profile_rows(spark, landing), rate_rows(spark, landing))
 

@@ -33,7 +33,6 @@ from simbill.functions import clean_sum, dedup_key_columns, event_date, hour_sta
 from simbill.operators import conform, duplicates, rating
 from simbill.schemas import LATE_USAGE, USAGE
 from simbill.session import new_work_dir
-from simbill.sources.raw import read_raw
 from simbill.sources.tables import TableStore
 
 _SPARK_TYPES = {"integer": T.LongType(), "number": T.DoubleType(), "text": T.StringType()}
@@ -260,7 +259,6 @@ def stream_rated_cost_by_day_report(spark: SparkSession, landing: str) -> DataFr
 
 __all__ = [
     "daily_totals",
-    "read_raw",
     "stream_daily_usage",
     "stream_dedup_usage",
     "stream_hourly_heavy_sims",

@@ -62,6 +62,7 @@ JOBS = {
     "plans_as_of": reports.plans_as_of,
     "sims_without_usage": reports.sims_without_usage,
     "inverted_windows": reports.inverted_windows,
+    "rate_rule_conflicts": reports.rate_rule_conflicts,
     "pk_audit": reports.pk_audit,
     "fk_audit": reports.fk_audit,
     "merge_plan_updates": reports.merge_plan_updates,
