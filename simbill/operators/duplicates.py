@@ -33,11 +33,12 @@ def _nulls_last(cols: Iterable[str]) -> list[Column]:
 
 
 def duplicate_groups(usage: DataFrame) -> DataFrame:
-    """Sessions recorded more than once, with their repeat counts."""
+    """Sessions recorded more than once, with their repeat counts; most repeats first."""
     return (
         usage.groupBy(*dedup_key_columns())
         .agg(F.count("*").alias("duplicate_count"))
         .where(F.col("duplicate_count") > 1)
+        .orderBy(F.col("duplicate_count").desc(), *dedup_key_columns())
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from simbill.functions import epoch_ntz, event_date, month_start, nan_sum, tech_norm
 from simbill.operators.duplicates import deduplicate
-from simbill.operators.joins import broadcast_if_small
+from simbill.session import written_once
 
 USAGE_OUT = ("sid", "pid", "evt_dttm", "mb", "tech")
 
@@ -62,12 +62,8 @@ def pricing_chain(profiles: DataFrame, plans: DataFrame, rates: DataFrame, rate_
 
 
 def _dimension_side(chain: DataFrame) -> DataFrame:
-    """The pre-joined dimensions, broadcast only when a bounded count proves them small.
-
-    Spark's static estimate for a chain of joins multiplies its inputs' sizes,
-    so without this check it would rather broadcast the usage side.
-    """
-    return broadcast_if_small(chain)
+    """The pre-joined dimensions, written once: their real size, not a product of estimates, decides how usage is joined."""
+    return written_once(chain, "pricing-dimensions")
 
 
 def _in_window(evt, eff, x):
@@ -126,12 +122,12 @@ def _cost_measures():
 
 
 def cost_breakdown(rated: DataFrame) -> DataFrame:
-    """Cost, rated rows and MB by currency and by the technology stored on the event."""
+    """Cost, rated rows and MB by currency and by the technology stored on the event; highest cost first."""
     return rated.groupBy("curr_cd", "tech").agg(
         F.count("*").alias("event_count"),
         nan_sum(F.col("mb")).alias("total_mb"),
         nan_sum(F.col("cost")).alias("total_cost"),
-    )
+    ).orderBy(F.col("total_cost").desc_nulls_last(), "curr_cd", "tech")
 
 
 def cost_by_day(rated: DataFrame) -> DataFrame:
@@ -206,7 +202,7 @@ def unrated_usage(usage, profiles, plans, rates) -> DataFrame:
         F.count("*").alias("_n_prof"), F.count("sim").alias("_n_sim")
     )
     chain = profile_plans(profiles, plans)
-    r = broadcast_if_small(rates.groupBy(F.col("bundle_id").alias("_rb")).agg(F.count("*").alias("_n_rate")))
+    r = rates.groupBy(F.col("bundle_id").alias("_rb")).agg(F.count("*").alias("_n_rate"))
     chain = chain.join(r, chain.bundle_id == r._rb, "left")
     held = (
         lookups.where(F.col("evt_dttm").isNotNull())
@@ -262,7 +258,7 @@ def asof_cost_by_currency(usage, profiles, plans, rates) -> DataFrame:
         )
         .select("sim", "evt_dttm", (-F.col("_v.neg_bundle")).alias("bundle_id"))
     )
-    r = broadcast_if_small(_rates(rates))
+    r = _rates(rates)
     priced = pairs.join(pick, ["sim", "evt_dttm"]).join(r, F.col("bundle_id") == r._r_bundle)
     return priced.groupBy("curr_cd").agg(
         F.sum("_n").alias("n_rated_rows"), nan_sum(F.col("_mb") * F.col("rt_amt")).alias("total_cost")
@@ -341,7 +337,7 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
     h = plans.where(F.col("eff_dttm").isNotNull()).select(
         F.col("asset_id").alias("_h_sim"), "bundle_id", "eff_dttm", "x_dttm", F.col("upd_dttm").alias("_h_upd")
     )
-    r = broadcast_if_small(
+    r = (
         rates.select(
             F.col("bundle_id").alias("_r_bundle"),
             F.col("cc1").alias("_r_cc1"),

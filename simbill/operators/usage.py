@@ -63,7 +63,7 @@ def count_tech_events(usage: DataFrame, tech: str = "3g") -> DataFrame:
 
 
 def daily_usage(usage: DataFrame) -> DataFrame:
-    """MB per UTC day of the event, the series behind the daily chart.
+    """MB per UTC day of the event, in order of days: the series behind the daily chart.
 
     Rows without a time are dropped; NULL and NaN MB are skipped and an
     all-missing day totals 0.0.
@@ -72,6 +72,7 @@ def daily_usage(usage: DataFrame) -> DataFrame:
         usage.where(F.col("evt_dttm").isNotNull())
         .groupBy(event_date(F.col("evt_dttm")).alias("event_date"))
         .agg(clean_sum(F.col("mb")).alias("total_mb"))
+        .orderBy("event_date")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and partition
 # counts from real shuffle sizes and splits skewed join partitions.
@@ -66,3 +66,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
         current = spark.sparkContext.getCheckpointDir()
     return current
+
+
+def written_once(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared folder and read them back, so that Spark knows their size in bytes when it plans joins."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

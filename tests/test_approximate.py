@@ -104,10 +104,10 @@ def test_components_match_union_find(spark, sf001):
 def test_components_follow_long_chains(spark):
     # Made-up installations for the test: a chain p0-s0-p1-s1-... where the
     # smallest profile sits at the far end.
-    rows = [(f"p{i:02d}", f"s{i}") for i in range(12)] + [(f"p{i + 1:02d}", f"s{i}") for i in range(12)]
+    rows = [(f"p{i:03d}", f"s{i}") for i in range(250)] + [(f"p{i + 1:03d}", f"s{i}") for i in range(250)]
     df = spark.createDataFrame(rows, "profile string, sim string")
     out = graph.profile_sim_components(df).collect()
-    assert {r.component_id for r in out} == {"p00"} and {r.component_size for r in out} == {25}
+    assert {r.component_id for r in out} == {"p000"} and {r.component_size for r in out} == {501}
 
 
 def test_forecast_covers_next_weeks_and_tracks_recent_level(spark, sf001, usage01):

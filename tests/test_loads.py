@@ -26,7 +26,7 @@ def landing(tmp_path, sf0001):
     root = tmp_path / "landing"
     root.mkdir()
     for t in FEEDS:
-        shutil.copy(f"{sf0001}/{t}.parquet", root / f"{t}.parquet")
+        shutil.copyfile(f"{sf0001}/{t}.parquet", root / f"{t}.parquet")
     return root
 
 

@@ -19,10 +19,10 @@ def arriving(tmp_path, sf0001):
     """A landing folder that receives the regular feed now and the late batch later."""
     root = tmp_path / "landing"
     root.mkdir()
-    shutil.copy(f"{sf0001}/{USAGE}.parquet", root / f"{USAGE}.parquet")
+    shutil.copyfile(f"{sf0001}/{USAGE}.parquet", root / f"{USAGE}.parquet")
 
     def land_late():
-        shutil.copy(f"{sf0001}/{LATE_USAGE}.parquet", root / f"{LATE_USAGE}.parquet")
+        shutil.copyfile(f"{sf0001}/{LATE_USAGE}.parquet", root / f"{LATE_USAGE}.parquet")
 
     return root, land_late
 
