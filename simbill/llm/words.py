@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are read in runs of about this many bytes, which bounds the working memory of a task.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
