@@ -83,7 +83,7 @@ def template(run: words.Words, ordinary: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _windows(batches: Iterator[pa.RecordBatch], ordinary: np.ndarray, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The template windows of the last column's texts, with the other columns; only ``wanted`` ones, if given."""
-    for batch in batches:
+    for batch in words.parts(batches):
         rest = batch.select(range(batch.num_columns - 1))
         for run in words.runs(batch.column(batch.num_columns - 1), bare=True):
             row, codes, slots = template(run, ordinary)

@@ -86,6 +86,13 @@ class Words:
         return Words(self.first, self.last, np.insert(self.row, at, np.arange(n)), np.insert(self.hashes, at, END))
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches cut into short ones, so that a task holds and sends back little at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def runs(column: pa.Array, stem_bytes: int = 0, bare: bool = False) -> Iterator[Words]:
     """The words of a string column, in runs of whole rows; NULL counts as empty.
 
