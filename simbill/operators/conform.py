@@ -45,7 +45,10 @@ def _time(raw: DataFrame, table: str, name: str) -> Column:
     col, dtype = _field(raw, table, name)
     if isinstance(dtype, T.StringType):
         return to_timestamp_ntz(_number(raw, table, name, "long"), T.LongType())
-    return to_timestamp_ntz(col, dtype)
+    try:
+        return to_timestamp_ntz(col, dtype)
+    except TypeError as err:
+        raise TypeError(f"{table}.{name}: {err}") from None
 
 
 def _key(raw: DataFrame, table: str, name: str) -> Column:

@@ -4,19 +4,18 @@ The natural session key is (SIM, event time floored to microseconds, MB),
 with NULLs equal to each other, NaN equal to NaN and -0.0 equal to 0.0.
 
 A single session can be re-delivered many times, so one key group may hold a
-large share of all rows. Every operator here therefore reduces with an
-aggregate that Spark pre-aggregates map-side (count, min of a struct), never
-with a window over the key, which would pull a whole group into one task.
+large share of all rows. Reports therefore count copies map-side first, and
+deduplication drops all but one copy per task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.functions import clean_sum, dedup_key_columns
+from simbill.functions import clean_sum, dedup_key_columns, mb_key
 
 KEY = ("sid", "evt_dttm", "mb")
 
@@ -25,13 +24,6 @@ KEY = ("sid", "evt_dttm", "mb")
 SURVIVOR_ORDER = ("ld_dttm", "pid", "tech", "cc1", "cc2", "apn_nm", "src_nm")
 
 
-def _nulls_last(cols: Iterable[str]) -> list[Column]:
-    out: list[Column] = []
-    for c in cols:
-        out.extend([F.col(c).isNull(), F.col(c)])
-    return out
-
-
 def duplicate_groups(usage: DataFrame) -> DataFrame:
     """Sessions recorded more than once, with their repeat counts; most repeats first."""
     return (
@@ -69,16 +61,15 @@ def duplicate_conflicts(usage: DataFrame) -> DataFrame:
 
 
 def deduplicate(usage: DataFrame, order: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
-    """One row per session: the earliest-loaded copy, ties broken by ``order``.
+    """One row per session: the earliest-loaded copy, ties broken by ``order``, each column ascending with NULL last.
 
-    ``min`` over a struct of (NULL flag, value) pairs realises "ascending, NULL
-    last" for each column; it is computed partially per input partition, so a
-    hot session collapses to one candidate per partition before the shuffle.
+    Spark keeps only the first row of each session and task before the shuffle
+    (``WindowGroupLimit``), so a session with very many copies stays small.
     """
-    payload = [c for c in usage.columns if c not in KEY]
-    ranked = F.struct(*_nulls_last(order), *[F.col(c).alias(f"_v_{c}") for c in payload])
-    best = usage.groupBy(*dedup_key_columns()).agg(F.min(ranked).alias("_best"))
-    return best.select(*[F.col(c) if c in KEY else F.col(f"_best._v_{c}").alias(c) for c in usage.columns])
+    rest = [c for c in usage.columns if c not in KEY and c not in order]
+    first = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_last() for c in [*order, *rest]])
+    ranked = usage.withColumn("mb", mb_key(F.col("mb"))).withColumn("_rank", F.row_number().over(first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -324,13 +324,13 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
       technology, cc1, cc2 given), then the latest start date, then the
       lowest amount.
 
-    Rows without any applicable combination are not priced. All candidates of
+    Every usage row is returned. Without a price, ``reason`` is ``null_pid``,
+    ``null_time`` or ``no_applicable_rate``. All candidates of
     a row are ranked by one ``min`` over a preference struct, grouped on a
     per-row id, so no window spans more than one usage row.
     """
-    u = usage.where(F.col("pid").isNotNull() & F.col("evt_dttm").isNotNull()).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
+    complete = F.col("pid").isNotNull() & F.col("evt_dttm").isNotNull()
+    u = usage.where(complete).withColumn("_row", F.monotonically_increasing_id())
     p = profiles.where(F.col("sim").isNotNull()).select(
         F.col("profile").alias("_p_pid"), "sim", F.col("start_ts").alias("_p_start"), F.col("end_ts").alias("_p_end")
     )
@@ -362,7 +362,7 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
         & (F.col("_r_beg").isNull() | (day >= F.col("_r_beg")))
         & (F.col("_r_end").isNull() | (day <= F.col("_r_end")))
     )
-    joined = u.join(chain, (u.pid == chain._p_pid) & applies)
+    joined = u.join(chain, (u.pid == chain._p_pid) & applies, "left")
     covered = (F.col("_p_start") <= evt) & (F.col("_p_end").isNull() | (evt <= F.col("_p_end")))
     specific = (
         F.col("_r_tech").isNotNull().cast("int") + F.col("_r_cc1").isNotNull().cast("int") + F.col("_r_cc2").isNotNull().cast("int")
@@ -383,10 +383,11 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
         F.col("rt_amt").isNull().alias("m"),
         F.col("rt_amt").alias("n"),
         F.col("curr_cd").alias("o"),
-        F.struct(*USAGE_OUT, "sim", "bundle_id", F.col("_r_prio").alias("prio_nbr"), "rt_amt", "curr_cd").alias("out"),
+        F.struct(*USAGE_OUT, "sim", "bundle_id", F.col("_r_prio").alias("prio_nbr"), "rt_amt", "curr_cd", F.when(F.col("_p_pid").isNull(), "no_applicable_rate").alias("reason")).alias("out"),
     )
     best = joined.groupBy("_row").agg(F.min(pref).alias("_best")).select("_best.out.*")
-    return best.withColumn("cost", F.col("mb") * F.col("rt_amt"))
+    unusable = usage.where(~complete).select(*USAGE_OUT, F.when(F.col("pid").isNull(), "null_pid").otherwise("null_time").alias("reason"))
+    return best.unionByName(unusable, allowMissingColumns=True).withColumn("cost", F.col("mb") * F.col("rt_amt"))
 
 
 __all__ = [

@@ -160,8 +160,10 @@ def approx_heavy_sims(spark, landing):
 
 
 def usage_sample_by_day(spark, landing, fraction: float = 0.01, seed: int = 20251201):
-    """A repeatable Bernoulli sample: each row kept independently with ``fraction``."""
-    return usage_rows(spark, landing).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample: a hash of seed, file and row number keeps each row with ``fraction``, however files are split."""
+    rows = raw_source.read_raw(spark, landing, USAGE)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1 << 30))
+    return conform.usage_rows(rows.where(drawn < int(fraction * (1 << 30))))
 
 
 def usage_forecast(spark, landing):
@@ -280,7 +282,7 @@ def asof_cost_by_currency(spark, landing):
 
 
 def priority_rated_cost(spark, landing):
-    return rating.priority_rated_usage(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
+    return rating.priority_rated_usage(usage_rows(spark, landing), *_dims(spark, landing))
 
 
 def sid_profile_mismatch(spark, landing):

@@ -146,7 +146,7 @@ def kind_accepts(kind: str, data_type: T.DataType) -> bool:
     if kind == "integer":
         return integral
     if kind == "number":
-        return integral or isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType))
+        return integral or isinstance(data_type, (T.DoubleType, T.FloatType))
     if kind == "text":
         return isinstance(data_type, T.StringType)
     if kind == "id":

@@ -97,7 +97,9 @@ def validate_raw_schemas(spark: SparkSession, landing: str, tables: Iterable[str
         expected = RAW_FIELDS[table]
         try:
             found = {f.name: f.dataType for f in read_raw(spark, landing, table).schema.fields}
-        except Exception:  # an absent dataset has no fields; every field is missing
+        except AnalysisException as err:  # an absent dataset has no fields; every field is missing
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             found = {}
         for name, kind in expected.items():
             if name not in found:

@@ -45,9 +45,12 @@ def raw_usage_schema() -> T.StructType:
 
 
 def usage_file_stream(spark: SparkSession, landing: str, feeds=(USAGE, LATE_USAGE), max_files: int | None = None) -> DataFrame:
-    """Raw usage rows of the named feeds as a stream of landing files."""
-    pattern = f"{landing.rstrip('/')}/{{{','.join(feeds)}}}.parquet"
-    reader = spark.readStream.schema(raw_usage_schema())
+    """Raw usage rows of the named feeds as a stream of landing files.
+
+    Every Parquet file or folder whose name starts with a feed's name belongs to it.
+    """
+    pattern = f"{landing.rstrip('/')}/{{{','.join(feeds)}}}*"
+    reader = spark.readStream.schema(raw_usage_schema()).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(pattern)

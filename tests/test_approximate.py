@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from simbill import reports
-from simbill.operators import graph, sketches
+from simbill.operators import graph, models, sketches
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +117,19 @@ def test_forecast_covers_next_weeks_and_tracks_recent_level(spark, sf001, usage0
     assert all(b.forecast_date.toordinal() - a.forecast_date.toordinal() == 1 for a, b in zip(out, out[1:]))
 
 
+def test_forecast_beats_the_mean_on_held_out_days(spark):
+    # Made-up usage for the test: a rising trend with quiet weekends, and one clock error.
+    days = spark.range(148).selectExpr("timestamp_ntz'2025-01-01 12:00:00' + make_dt_interval(cast(id as int)) evt_dttm", "cast(id as int) n")
+    usage = days.selectExpr("evt_dttm", "evt_dttm ld_dttm", "1000 + 10.0 * n - if(dayofweek(evt_dttm) in (1, 7), 400, 0) mb", "n")
+    error = spark.sql("select timestamp_ntz'1970-01-01 00:00:00' evt_dttm, timestamp_ntz'2025-02-01 00:00:00' ld_dttm, 9e9D mb, 0 n")
+    known = usage.where("n < 120").selectExpr("evt_dttm", "ld_dttm", "cast(mb as double) mb", "n").union(error)
+    real = {r.evt_dttm.date(): float(r.mb) for r in usage.where("n >= 120").collect()}
+    mean = known.where("mb < 1e9").agg(F.avg("mb")).first()[0]
+    got = {r.forecast_date: r.predicted_mb for r in models.usage_forecast(known).collect()}
+    assert got.keys() == real.keys()
+    assert sum(abs(got[d] - real[d]) for d in real) < 0.1 * sum(abs(mean - real[d]) for d in real)
+
+
 def test_segments_assign_each_sim_once(spark, sf001, usage01):
     seg = reports.sim_usage_segments(spark, sf001)
     sims = usage01.where(F.col("sid").isNotNull()).select("sid").distinct().count()
@@ -126,7 +139,8 @@ def test_segments_assign_each_sim_once(spark, sf001, usage01):
 
 def test_priority_pricing_charges_each_row_at_most_once_with_an_applicable_rate(spark, sf001, usage01):
     priced = reports.priority_rated_cost(spark, sf001)
-    assert priced.count() <= usage01.count()
+    assert priced.count() == usage01.count()
+    assert priced.where("reason is null and bundle_id is null").isEmpty()
     rates = {tuple(r) for r in reports.rate_rows(spark, sf001).select("bundle_id", "rt_amt", "curr_cd", "prio_nbr").collect()}
-    for r in priced.select("bundle_id", "rt_amt", "curr_cd", "prio_nbr").collect():
+    for r in priced.where("reason is null").select("bundle_id", "rt_amt", "curr_cd", "prio_nbr").collect():
         assert tuple(r) in rates

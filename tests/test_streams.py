@@ -76,3 +76,13 @@ def test_stream_daily_totals_equal_batch_totals(spark, arriving, tmp_path, sf000
     got = {r.event_date: (r.n_events, r.n_dropped_late, round(r.total_mb, 6)) for r in out.collect()}
     want = {r.event_date: (r.n_events, r.n_dropped_late, round(r.total_mb, 6)) for r in batch.collect()}
     assert got == want
+
+
+def test_files_under_new_names_and_in_folders_are_streamed_once(spark, tmp_path, sf0001):
+    landing = tmp_path / "landing"
+    (landing / USAGE).mkdir(parents=True)
+    store, cp = TableStore(spark, str(tmp_path / "tables")), str(tmp_path / "cp")
+    shutil.copyfile(f"{sf0001}/{LATE_USAGE}.parquet", landing / USAGE / "part-0.parquet")
+    one = usage_stream.stream_usage_ingest(spark, str(landing), store, cp).count()
+    shutil.copyfile(f"{sf0001}/{LATE_USAGE}.parquet", landing / f"{USAGE}_2025-12-02.parquet")
+    assert one > 0 and usage_stream.stream_usage_ingest(spark, str(landing), store, cp).count() == 2 * one
