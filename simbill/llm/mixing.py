@@ -51,12 +51,12 @@ def mixed(documents: DataFrame, size: Column, share: float = 1.5, weights: tuple
     ``size`` is a document's number of words. Documents without words are taken
     at their source's rate like all others; a source without any words is not
     taken. Rows that repeat are separate documents, and NULL is a source of its
-    own. The same rows give the same copies.
+    own. The same rows give the same copies. Columns named as the added ones are
+    replaced.
     """
-    names = ["_size", "_class", "_part", "_source", "_rate", "_before"]
-    if clash := [x for x in names if x in documents.columns]:
-        raise ValueError(f"columns {clash} are used inside the mix")
-    rows = documents.withColumns({"_size": size, "_part": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SPREAD)).cast("int")})
+    tie = F.xxhash64("text") if "text" in documents.columns else F.lit(0)
+    part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SPREAD)).cast("int")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("_size"), part.alias("_part"), tie.alias("_tie"))
     rows = rows.withColumn("_class", F.floor(F.log2(F.col("_size") + 1) * 8).cast("int"))
     parts = rows.groupBy("source", "_class", "_part").agg(F.count("*").alias("n"), F.sum("_size").alias("words"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights, most)
@@ -65,7 +65,7 @@ def mixed(documents: DataFrame, size: Column, share: float = 1.5, weights: tuple
         parts.withColumn("_before", F.coalesce(F.sum("n").over(ahead), F.lit(0))).alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
         .select(F.col("p.source").alias("_source"), F.col("_class").alias("_c"), F.col("_part").alias("_p"), "_before", "source_size", "target", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("_rate"))
     )
-    own = Window.partitionBy("source", "_class", "_part").orderBy("_size", "doc_id", *[F.xxhash64(x) for x in documents.columns if x == "text"])
+    own = Window.partitionBy("source", "_class", "_part").orderBy("_size", "doc_id", "_tie")
     placed = rows.withColumn("_row", F.row_number().over(own)).join(
         places, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_c")) & (F.col("_part") == F.col("_p"))
     )
@@ -76,9 +76,13 @@ def mixed(documents: DataFrame, size: Column, share: float = 1.5, weights: tuple
     tried = placed.groupBy("source").agg(F.first("target").alias("t"), *(F.sum(F.col("_size") * copies(x)).alias(f"w{k}") for k, x in enumerate(offsets)))
     nearest = F.least(*(F.struct(F.abs(F.col(f"w{k}") - F.col("t")).alias("miss"), x.alias("offset")) for k, x in enumerate(offsets)))
     chosen = stored(tried.select(F.col("source").alias("_name"), nearest["offset"].alias("_offset")), "mix-offsets")
-    return placed.join(chosen, F.col("source").eqNullSafe(F.col("_name"))).select(*documents.columns, "source_size", "target", copies(F.col("_offset")).alias("copies"))
+    others = [F.col("row")[x].alias(x) for x in documents.columns if x not in ("source_size", "target", "copies")]
+    return placed.join(chosen, F.col("source").eqNullSafe(F.col("_name"))).select(*others, "source_size", "target", copies(F.col("_offset")).alias("copies"))
 
 
-def taken(mix: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents of a mix, each as often as it is taken."""
-    return mix.where("copies > 0").select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+def mixed_copies(documents: DataFrame) -> DataFrame:
+    """The documents with all their columns, each as often as a mix by words takes it."""
+    # Words are counted once. A hash stands for the text, which only orders rows that tie.
+    sized = stored(documents.select("doc_id", "source", F.xxhash64("text").alias("text"), word_count(F.col("text")).alias("size"), F.struct("*").alias("document")), "sized-documents")
+    mix = mixed(sized, F.col("size")).where("copies > 0")
+    return mix.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -26,7 +26,7 @@ def _leading(bits: int, of: str = "_hash") -> Column:
 def _hashed(documents: DataFrame) -> DataFrame:
     by_id = F.xxhash64("doc_id", F.lit(3)).bitwiseAND(F.lit(-(1 << (64 - ID_BITS))))
     by_row = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), ID_BITS)
-    return documents.withColumns({"_hash": by_id.bitwiseOR(by_row), "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
+    return documents.select(F.struct("*").alias("row"), by_id.bitwiseOR(by_row).alias("_hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("_bytes"))
 
 
 def _settled(cells: DataFrame, first: int, last: int, limit: int) -> DataFrame:
@@ -44,10 +44,9 @@ def sharded(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     A shard passes the limit only if one document alone does. NULL and empty
     texts have 0 bytes; rows that repeat are separate documents and may part.
-    Without rows, or when all fit together, the only shard is ``s``.
+    Without rows, or when all fit together, the only shard is ``s``. Columns
+    named ``shard`` or ``shard_bytes`` are replaced.
     """
-    if clash := {"_hash", "_bytes", "shard", "shard_bytes"} & set(documents.columns):
-        raise ValueError(f"columns {sorted(clash)} are used by the shards")
     rows = _hashed(documents)
     total = rows.agg(F.sum("_bytes")).first()[0] or 0
     first, last = 0, min(64, max(2, math.ceil(math.log2(total / limit + 1)) + 4))
@@ -66,4 +65,5 @@ def sharded(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         named = F.concat(F.lit("s"), F.substring(F.lpad(F.bin("bucket"), 64, "0"), 65 - F.col("depth"), F.col("depth")))
         found = found.join(directory.select(F.col("cell").alias(f"_cell{k}"), named.alias(f"_shard{k}"), F.col("shard_bytes").alias(f"_total{k}")), _leading(bits) == F.col(f"_cell{k}"), "left")
     pick = lambda x: F.coalesce(*(F.col(f"{x}{k}") for k in range(len(parts))))
-    return found.select(*documents.columns, pick("_shard").alias("shard"), pick("_total").alias("shard_bytes"))
+    others = [F.col("row")[x].alias(x) for x in documents.columns if x not in ("shard", "shard_bytes")]
+    return found.select(*others, pick("_shard").alias("shard"), pick("_total").alias("shard_bytes"))

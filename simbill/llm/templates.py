@@ -148,4 +148,4 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = stored(leaks(documents, benchmark).select(F.col("row_key").alias("_leak")).distinct(), "leaking-documents")
-    return documents.join(found, F.xxhash64("doc_id", "text") == F.col("_leak"), "left_anti")
+    return documents.join(found, F.xxhash64("doc_id", "text") == found["_leak"], "left_anti")
