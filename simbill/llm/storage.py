@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from simbill.session import new_work_dir
 
@@ -16,3 +17,10 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sampled(rows: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` distinct rows, chosen by a hash of their content; only hashes are sorted, and the same rows give the same sample."""
+    key = F.xxhash64(*rows.columns)
+    chosen = rows.select(key.alias("_chosen")).distinct().orderBy("_chosen").limit(n)  # n numbers, hence the broadcast
+    return stored(rows.join(F.broadcast(chosen), key == F.col("_chosen")).drop("_chosen").distinct(), "sample")

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simbill.llm.storage import stored
+from simbill.llm.storage import sampled, stored
 
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 #: Skippable frames start with 0x184D2A50 to 0x184D2A5F, little-endian, and a length of four bytes.
@@ -34,8 +34,8 @@ READ_SCHEMA = "page_id bigint, url string, record_type string, refers_to bigint,
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of pages, chosen by a hash of the id; it affects only the size of archives."""
-    rows = pages.select("page_id", "html").where(F.octet_length("html").between(1, SAMPLE_BYTES)).orderBy(F.xxhash64("page_id", F.lit(11)), "page_id").limit(SAMPLE_PAGES).collect()
+    """A dictionary from a bounded sample of pages, chosen by a hash; it affects only the size of archives."""
+    rows = sampled(pages.select("html").where(F.octet_length("html").between(1, SAMPLE_BYTES)), SAMPLE_PAGES).collect()
     samples = [r.html.encode() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
