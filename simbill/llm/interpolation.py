@@ -5,28 +5,28 @@ after its predecessor, of the word alone, and of any word at all. The mixture
 weights depend on how frequent the predecessor is, and are learned by
 expectation-maximisation on documents that were left out of the counts.
 
-All counts cover all training documents. Words whose share of the text passes a
-fixed level are few at any size of the corpus; they are looked up in memory, and
-only rarer words are joined with the full table of counts. Pairs are kept above a
-fixed share, and what is left out falls to the estimate of the word alone.
+All words and all word pairs of the training documents are counted and kept in
+stored tables, which grow with the text. Words and pairs whose share of the text
+passes a fixed level are few at any size of the corpus; they are looked up in
+memory, and only rarer ones are joined with the tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simbill.llm import words
 from simbill.llm.storage import stored
 
-#: Shares of all tokens, as powers of 1/2, that a word needs to be looked up in memory and to
-#: form pairs, and that a pair needs to be kept. At most 2**19 words and 2**20 pairs reach them.
-FREQUENT, PAIRED, KEPT = 19, 14, 20
+#: Share of all tokens, as a power of 1/2, that a word or pair needs to be looked up in memory; at most 2**20 of each reach it.
+FREQUENT = 20
 #: Of the training documents, one in this many only sets the mixture weights.
 LEFT_OUT = 20
 ROUNDS = 60
@@ -34,7 +34,7 @@ ROUNDS = 60
 
 @dataclass(frozen=True)
 class Model:
-    """Sorted hashes with their counts, for training documents as a whole (or without those left out)."""
+    """Sizes of the training text, its frequent words and pairs as sorted hashes with their counts, and the mixture weights."""
 
     tokens: int
     distinct: int
@@ -42,27 +42,15 @@ class Model:
     counts: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
-    rest: np.ndarray
-    """Of each frequent word, the share of its successors that no kept pair covers."""
     weights: np.ndarray
-    """By class of the predecessor's frequency: weights of pair, word and any word."""
-
-    def events(self, run: words.Words) -> tuple[np.ndarray, ...]:
-        """For each token: place among the frequent words and whether there, then of its predecessor class, pair share and rest."""
-        at, known = words.lookup(self.frequent, run.hashes)
-        before, before_known = np.roll(at, 1), np.roll(known, 1)
-        first = np.ones(len(at), bool)
-        first[1:] = run.row[1:] != run.row[:-1]
-        start, start_known = words.lookup(self.frequent, np.array([words.END]))
-        before[first], before_known[first] = start[0], start_known[0]
-        counts = np.where(before_known, self.counts[before] if len(self.counts) else 0, 0)
-        usable = counts > 0
-        kind = np.where(usable, np.minimum(FREQUENT, np.log2(self.tokens / np.maximum(counts, 1))).astype(np.int8), FREQUENT + 1).astype(np.int8)
-        share = np.zeros(len(at))
-        both = np.flatnonzero(known & usable & (kind <= PAIRED))
-        where, kept = words.lookup(self.pairs, pair_hash(self.frequent[before[both]], run.hashes[both]))
-        share[both[kept]] = self.pair_counts[where[kept]] / counts[both[kept]]
-        return at, known, kind, share, np.where(usable, self.rest[before] if len(self.rest) else 1.0, 1.0)
+    """By class of the predecessor's frequency, the last for all that are not frequent: weights of pair, word and any word."""
+
+
+class Counts(NamedTuple):
+    """Stored counts ``n`` by ``hash``. Pairs with a word that is not frequent also have the counts of both words, ``after`` and ``before``."""
+
+    words: DataFrame
+    pairs: DataFrame
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -73,83 +61,92 @@ def _tokens(column: pa.Array) -> Iterator[words.Words]:
     return (run.with_ends() for run in words.runs(column))
 
 
-def _counted(make: Callable[[words.Words], np.ndarray]) -> Callable:
-    """Counts of hashes over each batch of (text, apart), for all texts and for those apart."""
+def _before(run: words.Words) -> np.ndarray:
+    """The predecessor of each token; END before the first of a text."""
+    before = np.roll(run.hashes, 1)
+    before[np.flatnonzero(np.r_[True, run.row[1:] != run.row[:-1]])] = words.END
+    return before
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _word_counts(rows: DataFrame) -> DataFrame:
+    """``n`` of each word ``hash`` in rows of (text, apart), and how many of them are in texts apart."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             apart = batch.column(1).to_numpy(zero_copy_only=False)
-            parts = [make(run, apart[run.first : run.last]) for run in _tokens(batch.column(0))]
+            parts = [(run.hashes, apart[run.first + run.row]) for run in _tokens(batch.column(0))]
             if parts:
                 keys, marks = (np.concatenate(x) for x in zip(*parts))
                 found, at, n = np.unique(keys, return_inverse=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(np.bincount(at, marks, len(found)).astype(np.int64))], ["hash", "n", "apart"])
 
-    return rows
+    return rows.mapInArrow(counted, "hash bigint, n bigint, apart bigint").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
 
 
-def _sums(rows: DataFrame, make: Callable) -> DataFrame:
-    return rows.mapInArrow(_counted(make), "hash bigint, n bigint, apart bigint").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("apart").alias("apart"))
+def _pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``n`` of each pair ``hash``, with the hashes of its words, ``first`` and ``second``, unless both are frequent."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [(_before(run), run.hashes) for run in _tokens(batch.column(0))]
+            if parts:
+                first, second = (np.concatenate(x) for x in zip(*parts))
+                found, at, n = np.unique(pair_hash(first, second), return_index=True, return_counts=True)
+                first, second = first[at], second[at]
+                both = words.lookup(frequent, first)[1] & words.lookup(frequent, second)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(first.view(np.int64), mask=both), pa.array(second.view(np.int64), mask=both)], ["hash", "n", "first", "second"]
+                )
 
-def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    got = rows.toPandas()
+    made = texts.select("text").mapInArrow(counted, "hash bigint, n bigint, first bigint, second bigint")
+    return made.groupBy("hash").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("second").alias("second"))
+
+
+def _table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    got = rows.select("hash", "n").toPandas()
     keys = got.hash.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], got.n.to_numpy(np.int64)[order], got.apart.to_numpy(np.int64)[order]
+    return keys[order], got.n.to_numpy(np.int64)[order]
 
 
-def fit(training: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the ``text`` of all given documents, and the counts ``n`` of all words by ``hash``."""
+def fit(training: DataFrame) -> tuple[Model, Counts]:
+    """The model of the ``text`` of all given documents, and the counts of all their words and pairs."""
     rows = training.select("text", (F.pmod(F.xxhash64("text", F.lit(13)), F.lit(LEFT_OUT)) == 0).alias("apart"))
-    counts = stored(_sums(rows, lambda run, apart: (run.hashes, apart[run.row])), "word-counts")
+    counts = stored(_word_counts(rows), "word-counts")
     tokens, distinct, tokens_apart = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*"), F.sum("apart")).first())
-    frequent, n, n_apart = _table(counts.where(F.col("n") * 2**FREQUENT >= tokens))
-    common = frequent[n * 2**PAIRED >= tokens]
-
-    def pairs(run: words.Words, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before = np.roll(run.hashes, 1)
-        before[np.flatnonzero(np.r_[True, run.row[1:] != run.row[:-1]])] = words.END
-        known = words.lookup(common, run.hashes)[1]
-        use = known & np.where(before == words.END, True, np.roll(known, 1))
-        return pair_hash(before[use], run.hashes[use]), apart[run.row[use]]
-
-    kept, pair_n, pair_apart = _table(_sums(rows, pairs).where(F.col("n") * 2**KEPT >= tokens))
-
-    def model(tokens: int, n: np.ndarray, pair_n: np.ndarray, weights: np.ndarray) -> Model:
-        covered = np.zeros(len(frequent))
-        for k in np.flatnonzero(n * 2**PAIRED >= max(tokens, 1) / 2):  # at most 2**15 predecessors
-            at, found = words.lookup(kept, pair_hash(frequent[k : k + 1], common))
-            covered[k] = pair_n[at[found]].sum()
-        return Model(tokens, distinct, frequent, n, kept, pair_n, np.clip(1 - covered / np.maximum(n, 1), 0, 1), weights)
-
-    start = np.tile([0.3, 0.6, 0.1], (FREQUENT + 2, 1))
-    known = model(tokens - tokens_apart, n - n_apart, pair_n - pair_apart, start)
-    weights = _weights(known, _left_out_events(known, rows.where("apart"), counts), start) if tokens_apart and tokens > tokens_apart else start
-    return model(tokens, n, pair_n, weights), counts
-
-
-def _left_out_events(model: Model, rows: DataFrame, counts: DataFrame) -> np.ndarray:
-    """Kind of predecessor, logarithms of the pair's and the word's estimate, and number of tokens with them; a table of bounded size."""
-
-    def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in _tokens(batch.column(0)):
-                _, _, kind, share, rest = model.events(run)
-                yield pa.RecordBatch.from_arrays([pa.array(run.hashes.view(np.int64)), pa.array(kind), pa.array(share), pa.array(rest)], ["hash", "kind", "share", "rest"])
-
-    word = (F.col("n") - F.col("apart")) / F.lit(float(model.tokens))
+    frequent, n = _table(counts.where(F.col("n") * 2**FREQUENT >= tokens))
+    pairs = stored(_pair_counts(rows, frequent), "pair-counts")
+    kept, pair_n = _table(pairs.where(F.col("n") * 2**FREQUENT >= tokens))
+    count = lambda word, name: counts.select(F.col("hash").alias(word), F.col("n").alias(name))
+    rare = pairs.where("first is not null").join(count("first", "before"), "first").join(count("second", "after"), "second")
+    none = F.lit(None).cast("long")
+    whole = pairs.where("first is null").select("hash", "n", none.alias("before"), none.alias("after")).union(stored(rare.select("hash", "n", "before", "after"), "rare-pairs"))
+    weights = np.tile([0.3, 0.6, 0.1], (FREQUENT + 2, 1))
+    if tokens_apart and tokens > tokens_apart:
+        weights = _weights(_left_out(rows.where("apart"), counts, pairs, tokens, tokens - tokens_apart), distinct, weights)
+    return Model(tokens, distinct, frequent, n, kept, pair_n, weights), Counts(counts, whole)
+
+
+def _left_out(texts: DataFrame, counts: DataFrame, pairs: DataFrame, tokens: int, known: int) -> np.ndarray:
+    """Kind of predecessor, logarithms of the pair's and the word's estimate from the other texts, and number of tokens with them; a table of bounded size."""
+    own = _pair_counts(texts, np.zeros(0, np.uint64)).withColumnRenamed("n", "here")
+    rest = (F.col("n") - F.col("apart")).alias
+    seen = (
+        own.join(pairs.select("hash", "n"), "hash").withColumn("n", F.col("n") - F.col("here"))
+        .join(counts.select(F.col("hash").alias("second"), rest("after")), "second")
+        .join(counts.select(F.col("hash").alias("first"), rest("before"), F.col("n").alias("all")), "first").where("before > 0")
+    )
+    kind = F.when(F.col("all") * 2**FREQUENT >= tokens, F.floor(F.log2(F.lit(float(tokens)) / F.col("all")))).otherwise(FREQUENT + 1)
     step = lambda p: F.round(F.log2(F.greatest(p, F.lit(2.0**-60))) * 4).cast("int")
-    seen = rows.select("text").mapInArrow(events, "hash bigint, kind tinyint, share double, rest double").join(counts, "hash")
-    grouped = seen.groupBy("kind", step(F.col("share") + F.col("rest") * word).alias("pair"), step(word).alias("word")).count()
+    grouped = seen.groupBy(kind.alias("kind"), step(F.col("n") / F.col("before")).alias("pair"), step(F.col("after") / F.lit(float(known))).alias("word")).agg(F.sum("here"))
     return grouped.toPandas().to_numpy(float)
 
 
-def _weights(model: Model, events: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _weights(events: np.ndarray, distinct: int, start: np.ndarray) -> np.ndarray:
     """Expectation-maximisation of the mixture weights of each kind of predecessor."""
     out = start.copy()
     kind, n = events[:, 0].astype(int), events[:, 3]
-    shares = np.stack([2 ** (events[:, 1] / 4), 2 ** (events[:, 2] / 4), np.full(len(events), 1 / (model.distinct + 1))], 1)
+    shares = np.stack([2 ** (events[:, 1] / 4), 2 ** (events[:, 2] / 4), np.full(len(events), 1 / (distinct + 1))], 1)
     for _ in range(ROUNDS):
         parts = out[kind] * shares
         parts *= (n / parts.sum(1))[:, None]
@@ -158,44 +155,67 @@ def _weights(model: Model, events: np.ndarray, start: np.ndarray) -> np.ndarray:
     return out
 
 
-def scored(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def scored(documents: DataFrame, model: Model, counts: Counts) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of each document's whole text.
 
     Every text ends with one end token, so NULL and empty texts have one token.
-    base_score is that of single words with one added to every count. Rows that
-    repeat are scored separately.
+    base_score is that of single words with one added to every count. After a
+    word that training never saw, the other two estimates share the pair's
+    weight. Rows that repeat are scored separately.
+
+    A token's score is the logarithm of what its word adds, and that of the
+    factor by which its pair raises this. Each is added up where its count is
+    found: in memory, or in the stored tables.
     """
-    size = model.tokens + model.distinct + 1
+    size, tokens = model.tokens + model.distinct + 1, max(model.tokens, 1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "doc_id", "hash", "pull", "kind", "n_tokens", "n_known", "base", "score"]
+        names = ["row", "hash", "kind", "gain", "whole"]
+        fields = ["doc_id", "n_tokens", "n_known", "base", "score"]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        whole_type = pa.struct(list(zip(fields, types)))
         for batch in batches:
             for run in _tokens(batch.column(2)):
                 ids, keys = (batch.column(k).slice(run.first, run.last - run.first) for k in (0, 1))
-                at, known, kind, share, rest = model.events(run)
+                before = _before(run)
+                (at, known), (before_at, before_known) = words.lookup(model.frequent, run.hashes), words.lookup(model.frequent, before)
+                c, b = (np.where(there, model.counts[x] if len(model.counts) else 0, 0) for x, there in ((at, known), (before_at, before_known)))
+                kind = np.where(before_known, np.log2(tokens / np.maximum(b, 1)), FREQUENT + 1).astype(np.int8)
                 weight = model.weights[kind]
-                pull, least = weight[:, 0] * rest + weight[:, 1], weight[:, 2] / (model.distinct + 1)
-                c = np.where(known, model.counts[at] if len(model.counts) else 0, 0)
-                score = np.log10(weight[:, 0] * share + pull * c / max(model.tokens, 1) + least)
-                sums = [words.totals(x, run) for x in (known.astype(float), np.where(known, np.log10((c + 1) / size), 0), np.where(known, score, 0))]
+                alone = weight[:, 1] * c / tokens + weight[:, 2] / (model.distinct + 1)
+                gain = weight[:, 0] / np.maximum(b, 1) / alone
+                pair = pair_hash(before, run.hashes)
+                where, kept = words.lookup(model.pairs, pair)
+                score = np.log10(alone) + np.log10(1 + np.where(kept, gain * (model.pair_counts[where] if len(model.pairs) else 0), 0))
+                sums = [words.totals(np.where(known, x, 0), run) for x in (1.0, np.log10((c + 1) / size), score)]
+                whole = pa.StructArray.from_arrays([keys, pa.array(run.counts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], fields)
                 n = len(ids)
+                yield pa.RecordBatch.from_arrays([ids, ids, pa.nulls(n, pa.int8()), pa.nulls(n, pa.float32()), whole], names)
+                # Words have a kind and no gain, pairs of frequent words a gain only, and other pairs a kind and a gain of 0.
+                alone, joined = np.flatnonzero(~known), np.flatnonzero(~kept)
+                both = (known & before_known)[joined]
+                at = np.r_[alone, joined]
+                n = len(alone)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, keys, ids, pa.nulls(n, pa.float32()), pa.nulls(n, pa.int8()), pa.array(run.counts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], names
-                )
-                rare = np.flatnonzero(~known)
-                none = pa.nulls(len(rare), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(run.row[rare])), none, pa.array(run.hashes[rare].view(np.int64)), pa.array(pull[rare].astype(np.float32)), pa.array(kind[rare]), none, none, none.cast(pa.float64()), none.cast(pa.float64())], names
+                    [
+                        ids.take(pa.array(run.row[at])), pa.array(np.r_[run.hashes[alone], pair[joined]].view(np.int64)), pa.array(kind[at], mask=np.r_[np.zeros(n, bool), both]),
+                        pa.array(np.r_[np.zeros(n), np.where(both, gain[joined], 0)].astype(np.float32), mask=np.arange(len(at)) < n), pa.nulls(len(at), whole_type),
+                    ], names,
                 )
 
     parts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        rows, "row bigint, doc_id bigint, hash bigint, pull float, kind tinyint, n_tokens bigint, n_known bigint, base double, score double"
+        rows, "row bigint, hash bigint, kind tinyint, gain float, whole struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, base: double, score: double>"
     )
-    joined = parts.join(counts.select("hash", "n"), "hash", "left")
-    c, rare = F.coalesce("n", F.lit(0)), F.col("kind").isNotNull()
-    least = F.element_at(F.array(*(F.lit(float(x) / (model.distinct + 1)) for x in model.weights[:, 2])), F.col("kind").cast("int") + 1)
-    either = lambda for_rare, column: F.sum(F.when(rare, for_rare).otherwise(F.col(column)))
+    none = F.lit(None).cast("long")
+    joined = parts.join(counts.words.select("hash", "n", none.alias("before"), none.alias("after")).union(counts.pairs), "hash", "left")
+    n, kind, gain = F.coalesce("n", F.lit(0)), F.col("kind"), F.col("gain")
+    weight = lambda k: F.element_at(F.array(*(F.lit(float(x)) for x in model.weights[:, k])), kind.cast("int") + 1)
+    alone = lambda count: weight(1) * count / F.lit(float(tokens)) + weight(2) / F.lit(float(model.distinct + 1))
+    unseen = F.when(n == 0, F.lit(-float(np.log10(1 - model.weights[-1, 0])))).otherwise(0.0)  # for the token that follows
+    word = kind.isNotNull() & gain.isNull()
+    raised = F.when(F.col("n").isNull(), 0.0).otherwise(F.log10(1 + n * F.when(kind.isNull(), gain).otherwise(weight(0) / F.col("before") / alone(F.col("after")))))
+    sums = lambda for_word, name, for_pair=None: F.sum(F.when(word, for_word).when(gain.isNotNull(), for_pair).otherwise(F.col(f"whole.{name}")))
     return joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), either((c > 0).cast("long"), "n_known").alias("n_known"),
-        either(F.log10((c + 1) / F.lit(float(size))), "base").alias("base_score"), either(F.log10(F.col("pull") * c / F.lit(float(max(model.tokens, 1))) + least), "score").alias("score"),
+        F.max("whole.doc_id").alias("doc_id"), F.sum("whole.n_tokens").alias("n_tokens"), sums((n > 0).cast("long"), "n_known").alias("n_known"),
+        sums(F.log10((n + 1) / F.lit(float(size))), "base").alias("base_score"), sums(F.log10(alone(n)) + unseen, "score", raised).alias("score"),
     ).drop("row")
