@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every node of the page's tree gets its characters per tag, lowered by the share
-of characters that stand in links. The subtree whose children have the largest
+of characters that stand in links. Parts that a class, id or role names as menus,
+sidebars and the like are left out first, unless they hold most of the page's
+text: such a name can also describe what the article's own frame has. The subtree whose children have the largest
 sum of densities is the content. The lowest density on the way from the body to
 it is the threshold that other parts must reach to belong to the text as well.
 """
@@ -35,6 +37,8 @@ MARKED = {
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
     "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: What begins with one of these can be longer than the article, and is left out at any length if other text remains.
+REPLIES = ("comment", "disqus")
 #: A block that one of these opens ends an open block of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements in which such an open block is looked for, no further up.
@@ -42,11 +46,12 @@ BOUNDS = {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "div", "article"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "skip", "marked", "replies", "free", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool):
         self.tag, self.parent, self.skip, self.parts = tag, parent, skip, []
-        self.chars = self.link_chars = self.link_tags = 0
+        self.marked = self.replies = False
+        self.free = self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
 
 
@@ -81,9 +86,11 @@ def tree(page: str) -> tuple[Node, list[Node]]:
                 if above.tag == "p" or above.tag in ends:
                     here = above.parent
                 above = above.parent
-        names = {w for g in NAMES.findall(m[3]) for w in re.split(r"[^a-z]+", "".join(g).lower())} if m[3] else ()
+        names = [w for g in NAMES.findall(m[3]) for w in "".join(g).lower().split()] if m[3] else []
         page_header = tag == "header" and not _inside(here, ("article", "main"))
-        node = Node(tag, here, here.skip or tag in ASIDE or page_header or not MARKED.isdisjoint(names))
+        node = Node(tag, here, here.skip or tag in ASIDE or page_header)
+        node.marked = any(not MARKED.isdisjoint(re.split(r"[^a-z]+", x)) for x in names)
+        node.replies = node.marked and any(x.startswith(REPLIES) for x in names)
         here.parts.append(node)
         nodes.append(node)
         if tag not in VOID and not m[3].endswith("/"):
@@ -97,6 +104,23 @@ def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
     return node is not None
 
 
+def _leave_out_marked(root: Node, nodes: list[Node]) -> None:
+    """Skip replies, then other marked nodes, unless they hold all or most of the text outside links."""
+    for replies in (True, False):
+        if not any(x.marked and x.replies == replies and not x.skip for x in nodes):
+            continue
+        for node in nodes:
+            node.free = 0
+        for node in reversed(nodes):
+            if not node.skip and node.tag != "a":
+                node.free += sum(len(x) for x in node.parts if type(x) is str and not x.isspace())
+                if node.parent:
+                    node.parent.free += node.free
+        for node in nodes:
+            most = node.free == root.free if replies else node.free * 2 > root.free
+            node.skip |= bool(node.parent and node.parent.skip) or (node.marked and node.replies == replies and not (node.free and most))
+
+
 def _weigh(root: Node, nodes: list[Node]) -> None:
     for node in reversed(nodes):  # children come after their parents
         if node.skip:
@@ -126,6 +150,7 @@ def _weigh(root: Node, nodes: list[Node]) -> None:
 def main_text(page: str) -> str:
     """The article of one page: blocks in page order, joined by an empty line; empty if there is none."""
     root, nodes = tree(page)
+    _leave_out_marked(root, nodes)
     _weigh(root, nodes)
     best = max((x for x in nodes if not x.skip and x.tag not in INLINE), key=lambda x: x.total or x.density)
     if not root.chars:
