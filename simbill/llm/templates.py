@@ -1,9 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts are brought to templates: numbers, names and units become typed
-placeholders. Windows of five template words are hashed and joined between
+placeholders, also where a value takes several words. Windows of five template words are hashed and joined between
 documents and benchmark items. Where the windows of an item line up in a
-document, its placeholders must stand for the same thing throughout; then the
+document, give or take a few words put in or left out, its placeholders must stand for the same thing throughout; then the
 document holds the item, word for word or with its values exchanged.
 """
 
@@ -24,6 +24,8 @@ WIDTH = 5
 LEAST_SHARE = 0.8
 #: Words in a window that are no placeholders, at least.
 LEAST_PLAIN = 2
+#: Words by which an item's windows may move against each other in a document, at least.
+DRIFT = 8
 #: Exponents of the sizes of the two bit tables that are sent to all tasks (512 KB and 8 MB, whatever the benchmark's size).
 WORD_BITS, WINDOW_BITS = 22, 26
 
@@ -44,7 +46,7 @@ def _hashes(of: list[str]) -> np.ndarray:
     return np.sort(next(words.runs(pa.array(of))).hashes)
 
 
-_NUMBERS, _UNITS = _hashes(NUMBERS), _hashes(UNITS)
+_NUMBERS, _UNITS = _hashes(NUMBERS + [f"{tens}-{ones}" for tens in NUMBERS[20:28] for ones in NUMBERS[1:10]]), _hashes(UNITS)
 _PLACEHOLDERS = words.mix(np.array([901, 902, 903], np.uint64))  # number, unit, name
 
 
@@ -67,18 +69,25 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def template(run: words.Words, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, code and slot value (0 for plain words) of each template word; neighbouring names are one name.
+    """Row, code and slot value (0 for plain words) of each template word.
 
+    Neighbouring names are one name, and a number is one with the number words
+    and the unit that follow it: "25 kg", "25kg" and "twenty five kg" are alike.
     A capitalised word is a name unless the benchmark also writes it in lower case.
     """
-    number = ((run.heads[:, 0] >= 48) & (run.heads[:, 0] <= 57)) | words.lookup(_NUMBERS, run.hashes)[1]
+    if not len(run.hashes):
+        return run.row, run.hashes, run.hashes
+    spelled = words.lookup(_NUMBERS, run.hashes)[1]
+    number = ((run.heads[:, 0] >= 48) & (run.heads[:, 0] <= 57)) | spelled
     unit = words.lookup(_UNITS, run.hashes)[1]
     name = _capital(run) & ~number & ~unit & ~_bit(ordinary, WORD_BITS, run.hashes)
     codes = np.select([number, unit, name], list(_PLACEHOLDERS), run.hashes)
-    slots = np.where(number | unit | name, run.hashes | np.uint64(1), np.uint64(0))
     keep = np.ones(len(codes), bool)
-    keep[1:] = ~(name[1:] & name[:-1] & (run.row[1:] == run.row[:-1]))
-    return run.row[keep], codes[keep], slots[keep]
+    keep[1:] = (run.row[1:] != run.row[:-1]) | ~((name[1:] & name[:-1]) | ((spelled | unit)[1:] & number[:-1]))
+    first = np.flatnonzero(keep)
+    place = np.arange(len(codes)) - first[np.cumsum(keep) - 1]
+    values = np.add.reduceat(run.hashes * (2 * place + 1).astype(np.uint64), first)
+    return run.row[first], codes[first], np.where((number | unit | name)[first], values | np.uint64(1), np.uint64(0))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], ordinary: np.ndarray, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -131,8 +140,16 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = rows.mapInArrow(lambda x: _windows(x, ordinary, sent.value), f"doc_id bigint, row_key bigint, {WINDOW_SCHEMA}")
     item = parts.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d")), lambda x: x["i"] != 0)
-    lined_up = found.join(item, "window").groupBy("row_key", "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.sort_array(F.collect_set("item_at")).alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
+    keys = ["row_key", "doc_id", "item_id"]
+    shifts = found.join(item, "window").groupBy(*keys, (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("item_at", pairs.alias("values"))).alias("matches"))
+    # Any shifts that differ by up to DRIFT are together in one of two overlapping ranges; each also counts alone.
+    ranges = [F.struct(F.lit(k).alias("kind"), at.cast("long").alias("at")) for k, at in enumerate([F.col("shift"), F.floor(F.col("shift") / (2 * DRIFT)), F.floor((F.col("shift") + DRIFT) / (2 * DRIFT))])]
+    near = shifts.withColumn("near", F.explode(F.array(*ranges))).groupBy(*keys, "near").agg(
+        F.sort_array(F.collect_list(F.struct(F.size("matches").alias("n"), "shift", "matches")), asc=False).alias("parts")
+    )
+    added = lambda held, part: F.concat(held, F.filter(part["matches"], lambda x: ~F.array_contains(F.transform(held, lambda y: y["item_at"]), x["item_at"])))
+    lined_up = near.select(*keys, F.aggregate("parts", F.col("parts")[0]["matches"], added).alias("matches")).select(
+        *keys, F.array_sort("matches.item_at").alias("places"), F.array_distinct(F.flatten("matches.values")).alias("values")
     )
     covered = lambda places: F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(-WIDTH).alias("last")), lambda s, x: F.struct((s["n"] + F.least(F.lit(WIDTH), x - s["last"])).alias("n"), x.alias("last")), lambda s: s["n"])
     sizes = parts.groupBy("item_id").agg(covered(F.sort_array(F.collect_set("at"))).alias("size"))
