@@ -1,9 +1,9 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models.
+"""Toxicity scores from two class-conditional models of single words.
 
 One model is learned from toxic documents, one from ordinary ones. Each gives a
 word the discounted share of its class's documents that contain it; the
 discounted mass backs off to the word's stem (its leading bytes), and the stem's
-to counts that both classes share. A text's score compares its log-likelihoods
+to a share that is the same in both classes. The order of words plays no part. A text's score compares its log-likelihoods
 under the two models, each divided by the number of words.
 
 A ratio that rests on few documents is drawn towards zero by twice its standard
