@@ -2,7 +2,8 @@
 
 Every job takes the session and the folder that holds ``documents.parquet``,
 ``pages.parquet``, ``labels.parquet`` and ``benchmark.parquet``, works on all
-rows and whole texts, and returns a DataFrame.
+rows and whole texts, and returns a DataFrame. ``negatives`` and ``prefixes`` take
+their tables themselves.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simbill.llm import exact_copies, interpolation, main_text, mixing, near_copies, secrets, shards, templates, toxicity, warc
+from simbill.llm import exact_copies, hard_negatives, interpolation, main_text, mixing, near_copies, prefix_trie, quality, secrets, shards, templates, toxicity, warc
 from simbill.llm.storage import stored
 from simbill.session import new_work_dir
 
@@ -85,3 +86,21 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with its numbers, names and units exchanged."""
     return templates.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("row_key")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it is kept."""
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+    return quality.judged(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", *(f"quality.{x}" for x in names))
+
+
+def negatives(embeddings: DataFrame) -> DataFrame:
+    """Rows of other labels that come near the positives of every hundredth vector, in steps of 1/256."""
+    scaled = F.transform("embedding", lambda x: x.cast("double") * 256)
+    vectors = embeddings.select("vec_id", "label", scaled.alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def prefixes(turns: DataFrame, members: DataFrame) -> DataFrame:
+    """The trie of all conversation prefixes, with what sharing them saves."""
+    return prefix_trie.prefix_trie(turns, members)
