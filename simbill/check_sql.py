@@ -425,3 +425,14 @@ rated AS (SELECT b.evt_dttm, b.mb, r.curr_cd, b.mb * r.rt_amt AS cost
     JOIN r ON h.bundle_id = r.bundle_id)
 SELECT CAST(evt_dttm AS DATE) AS event_date, curr_cd, COUNT(*) AS n_rated_rows, SUM(mb) AS total_mb,
        SUM(cost) AS total_cost FROM rated GROUP BY 1, 2"""
+
+RESOLVE_PLAN_HISTORY = f"""
+WITH {PLAN_CTE},
+v AS (SELECT asset_id, bundle_id, eff_dttm, nullif(x_dttm, TIMESTAMP '2100-01-01') AS x_dttm, upd_dttm FROM h WHERE eff_dttm IS NOT NULL),
+moments AS (SELECT asset_id, eff_dttm AS t FROM v UNION SELECT asset_id, x_dttm FROM v WHERE x_dttm IS NOT NULL),
+states AS (SELECT m.asset_id, m.t, (
+    SELECT v.bundle_id FROM v WHERE v.asset_id = m.asset_id AND v.eff_dttm <= m.t AND (v.x_dttm IS NULL OR m.t < v.x_dttm)
+    ORDER BY v.eff_dttm DESC, v.upd_dttm DESC NULLS LAST, v.bundle_id LIMIT 1) AS bundle_id FROM moments m),
+changes AS (SELECT * FROM states QUALIFY bundle_id IS DISTINCT FROM lag(bundle_id) OVER (PARTITION BY asset_id ORDER BY t)),
+stretches AS (SELECT asset_id, bundle_id, t AS eff_dttm, lead(t) OVER (PARTITION BY asset_id ORDER BY t) AS x_dttm FROM changes)
+SELECT * FROM stretches WHERE bundle_id IS NOT NULL"""

@@ -11,6 +11,7 @@ from simbill.functions.keys import (
     mb_key,
     required,
     tech_norm,
+    trimmed,
 )
 from simbill.functions.time import (
     epoch_ntz,
@@ -42,4 +43,5 @@ __all__ = [
     "required",
     "tech_norm",
     "to_timestamp_ntz",
+    "trimmed",
 ]

@@ -41,9 +41,14 @@ def is_tech(tech: Column, value: str) -> Column:
     return F.lower(tech) == F.lit(value.lower())
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space, of which ``trim`` alone only removes spaces."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def tech_norm(tech: Column) -> Column:
     """Spelling-merged technology: surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(tech))
+    return F.lower(trimmed(tech))
 
 
 def mb_key(mb: Column) -> Column:

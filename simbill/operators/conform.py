@@ -31,7 +31,11 @@ def _number(raw: DataFrame, table: str, name: str, target: str) -> Column:
         # turning it into NULL.
         cast = col.try_cast(target)
         return F.when(col.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"{table}.{name}: value is not a number"))).otherwise(cast)
-    if isinstance(dtype, (T.NumericType,)):
+    if isinstance(dtype, (T.FractionalType,)) and target == "long":
+        whole = col.try_cast(target)  # NULL beyond 64 bits
+        exact = F.coalesce(whole.cast(dtype) == col, F.lit(False)) & (F.abs(col.cast("double")) < 2.0**63)
+        return F.when(col.isNotNull() & ~exact, F.raise_error(F.lit(f"{table}.{name}: value is not a whole number"))).otherwise(whole)
+    if isinstance(dtype, T.NumericType):
         return col.cast(target)
     raise TypeError(f"{table}.{name}: cannot read {dtype.simpleString()} as {target}")
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.functions import epoch_ntz, month_start
+from simbill.functions import epoch_ntz, month_start, trimmed
 
 # Stand-in for an open end (NULL) when taking the latest end of earlier rows.
 def open_end() -> Column:
@@ -87,7 +87,7 @@ def rate_rule_conflicts(rates: DataFrame) -> DataFrame:
     """
     rules = rates.select(
         "bundle_id",
-        F.lower(F.trim(F.col("tech_cd"))).alias("tech_cd"),
+        F.lower(trimmed(F.col("tech_cd"))).alias("tech_cd"),
         "cc1",
         "cc2",
         "prio_nbr",
@@ -161,7 +161,7 @@ def plan_change_reasons(plans: DataFrame) -> DataFrame:
     """Monthly version counts per change reason, spelling variants merged."""
     return (
         plans.where(F.col("eff_dttm").isNotNull())
-        .groupBy(month_start(F.col("eff_dttm")).alias("month"), F.lower(F.trim(F.col("why_cd"))).alias("reason"))
+        .groupBy(month_start(F.col("eff_dttm")).alias("month"), F.lower(trimmed(F.col("why_cd"))).alias("reason"))
         .agg(F.count("*").alias("n_versions"), F.countDistinct("asset_id").alias("n_sims"))
     )
 

@@ -16,11 +16,12 @@ dimension side passes the broadcast size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from simbill.functions import epoch_ntz, event_date, month_start, nan_sum, tech_norm
+from simbill.functions import epoch_ntz, event_date, month_start, nan_sum, tech_norm, trimmed
 from simbill.operators.duplicates import deduplicate
+from simbill.operators.segments import beginning, plans_in_force, segments
 from simbill.session import written_once
 
 USAGE_OUT = ("sid", "pid", "evt_dttm", "mb", "tech")
@@ -151,7 +152,7 @@ def cost_by_bundle(rated: DataFrame) -> DataFrame:
 def monthly_cost_by_currency(rated: DataFrame) -> DataFrame:
     """Monthly cost per currency code (trimmed, upper-cased), never added across currencies."""
     return rated.groupBy(
-        month_start(F.col("evt_dttm")).alias("month"), F.upper(F.trim(F.col("curr_cd"))).alias("currency")
+        month_start(F.col("evt_dttm")).alias("month"), F.upper(trimmed(F.col("curr_cd"))).alias("currency")
     ).agg(F.count("*").alias("n_rated_rows"), nan_sum(F.col("cost")).alias("total_cost"))
 
 
@@ -173,133 +174,104 @@ def dedup_total_cost(usage, profiles, plans, rates) -> DataFrame:
     return rated.agg(F.count("*").alias("n_rated_rows"), nan_sum(F.col("cost")).alias("total_cost"))
 
 
-def _usage_by_lookup(usage: DataFrame) -> DataFrame:
-    """Usage pre-aggregated on the only columns pricing looks at: (pid, event time).
+def _pricing_segments(profiles: DataFrame, plans: DataFrame, rates: DataFrame) -> DataFrame:
+    """All of time for each profile id, cut where a plan version starts or has ended.
 
-    How often a row is charged, and why it is not, depends on nothing else, so
-    counting first shrinks repeated sessions before any join.
+    n_versions and n_rated say how many plan versions and rate rows charge an event of
+    the segment, n_sims how many rows of the profile name a SIM. An event has exactly
+    one segment, so usage is joined once and needs no regrouping.
     """
-    return usage.groupBy("pid", "evt_dttm").agg(F.count("*").alias("_n"), nan_sum(F.col("mb")).alias("_mb"))
+    n_rates = rates.groupBy(F.col("bundle_id").alias("_rb")).agg(F.count("*").alias("_n_rates"))
+    versions = profile_plans(profiles, plans).join(n_rates, F.col("bundle_id") == F.col("_rb"), "left")
+    closed = versions.select("_p_pid", "eff_dttm", F.timestamp_add("MICROSECOND", F.lit(1), "x_dttm").alias("_end"), F.coalesce("_n_rates", F.lit(0)).alias("_n_rates"))
+    counted = closed.where(F.col("eff_dttm") < F.col("_end")).groupBy("_p_pid", "eff_dttm", "_end").agg(F.count("*").alias("_n"), F.sum("_n_rates").alias("_r"))
+    known = profiles.groupBy(F.col("profile").alias("_p_pid")).agg(F.count("sim").alias("n_sims"))
+    always = known.select("_p_pid", beginning().alias("eff_dttm"), F.lit(None).cast("timestamp_ntz").alias("_end"), F.lit(0).alias("_n"), F.lit(0).alias("_r"), "n_sims")
+    return written_once(
+        segments(
+            counted.withColumn("n_sims", F.lit(0)).unionByName(always), "_p_pid", "eff_dttm", "_end",
+            F.sum("_n").alias("n_versions"), F.sum("_r").alias("n_rated"), F.max("n_sims").alias("n_sims"),
+        ),
+        "pricing-segments",
+    )
+
+
+def _in_segment(usage: DataFrame, cut: DataFrame, how: str) -> DataFrame:
+    """Usage with the segment of its profile id and time; without a time, with the first one."""
+    when = F.coalesce(usage.evt_dttm, beginning())
+    return usage.join(cut, (usage.pid == cut._p_pid) & (when >= cut.segment_start) & (cut.segment_end.isNull() | (when < cut.segment_end)), how)
 
 
 def rated_fanout_histogram(usage, profiles, plans, rates) -> DataFrame:
     """How many usage rows are charged 0, 1, 2, ... times."""
-    lookups = _usage_by_lookup(usage)
-    chain = _dimension_side(pricing_chain(profiles, plans, rates))
-    matches = lookups.join(
-        chain,
-        (lookups.pid == chain._p_pid) & _in_window(lookups.evt_dttm, chain.eff_dttm, chain.x_dttm),
-        "left",
-    )
-    per_lookup = matches.groupBy("pid", "evt_dttm", "_n").agg(F.count(chain._p_pid).alias("k"))
-    return per_lookup.groupBy(F.col("k").alias("rated_rows_per_event")).agg(F.sum("_n").alias("n_events"))
+    found = _in_segment(usage, _pricing_segments(profiles, plans, rates), "left")
+    times = F.when(F.col("evt_dttm").isNull(), F.lit(0)).otherwise(F.coalesce("n_rated", F.lit(0)))
+    return found.groupBy(times.cast("long").alias("rated_rows_per_event")).agg(F.count("*").alias("n_events"))
 
 
 def unrated_usage(usage, profiles, plans, rates) -> DataFrame:
     """Usage that no rate prices, by the first reason it fails."""
-    lookups = _usage_by_lookup(usage)
-    prof = profiles.groupBy(F.col("profile").alias("_pp")).agg(
-        F.count("*").alias("_n_prof"), F.count("sim").alias("_n_sim")
-    )
-    chain = profile_plans(profiles, plans)
-    r = rates.groupBy(F.col("bundle_id").alias("_rb")).agg(F.count("*").alias("_n_rate"))
-    chain = chain.join(r, chain.bundle_id == r._rb, "left")
-    held = (
-        lookups.where(F.col("evt_dttm").isNotNull())
-        .join(chain, (lookups.pid == chain._p_pid) & _in_window(lookups.evt_dttm, chain.eff_dttm, chain.x_dttm))
-        .groupBy("pid", "evt_dttm")
-        .agg(F.count("*").alias("_n_versions"), F.sum(F.coalesce(F.col("_n_rate"), F.lit(0))).alias("_n_rated"))
-    )
-    lk = lookups.join(prof, lookups.pid == prof._pp, "left")
-    lk = lk.join(held, ["pid", "evt_dttm"], "left")
+    found = _in_segment(usage, _pricing_segments(profiles, plans, rates), "left")
     reason = (
         F.when(F.col("pid").isNull(), "null_pid")
-        .when(F.col("_n_prof").isNull(), "unknown_pid")
-        .when(F.col("_n_sim") == 0, "null_sim")
+        .when(F.col("_p_pid").isNull(), "unknown_pid")
+        .when(F.col("n_sims") == 0, "null_sim")
         .when(F.col("evt_dttm").isNull(), "null_time")
-        .when(F.coalesce(F.col("_n_versions"), F.lit(0)) == 0, "no_plan")
-        .when(F.col("_n_rated") == 0, "no_rate")
-    )
-    return (
-        lk.select(reason.alias("reason"), "_n", "_mb")
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.sum("_n").alias("n_rows"), nan_sum(F.col("_mb")).alias("total_mb"))
+        .when(F.col("n_versions") == 0, "no_plan")
+        .when(F.col("n_rated") == 0, "no_rate")
     )
+    failed = found.select(reason.alias("reason"), "mb").where(F.col("reason").isNotNull())
+    return failed.groupBy("reason").agg(F.count("*").alias("n_rows"), nan_sum(F.col("mb")).alias("total_mb"))
 
 
 def asof_cost_by_currency(usage, profiles, plans, rates) -> DataFrame:
     """Cost per currency charging each (usage row, profile row) pair under one version.
 
     The version in force is the latest-starting one with eff <= t < end (open
-    ends apply), then latest update, then smallest bundle. The choice depends
-    only on (SIM, event time), so it is made once per distinct pair of those.
+    ends apply), then latest update, then smallest bundle. It changes only where
+    a version starts or ends, so each SIM's time is cut there once.
     """
-    lookups = _usage_by_lookup(usage.where(F.col("pid").isNotNull() & F.col("evt_dttm").isNotNull()))
-    p = _profiles(profiles)
-    pairs = lookups.join(p, lookups.pid == p._p_pid).select("sim", "evt_dttm", "_n", "_mb")
-    h = plans.where(F.col("eff_dttm").isNotNull()).select(
-        F.col("asset_id").alias("_h_sim"), "bundle_id", "eff_dttm", "x_dttm", "upd_dttm"
-    )
-    moments = pairs.select("sim", "evt_dttm").distinct()
-    in_force = (moments.evt_dttm >= h.eff_dttm) & (h.x_dttm.isNull() | (moments.evt_dttm < h.x_dttm))
-    pick = (
-        moments.join(h, (moments.sim == h._h_sim) & in_force)
-        .groupBy("sim", "evt_dttm")
-        .agg(
-            F.max(
-                F.struct(
-                    F.col("eff_dttm"),
-                    F.col("upd_dttm").isNotNull(),
-                    F.col("upd_dttm"),
-                    (-F.col("bundle_id")).alias("neg_bundle"),
-                )
-            ).alias("_v")
-        )
-        .select("sim", "evt_dttm", (-F.col("_v.neg_bundle")).alias("bundle_id"))
-    )
-    r = _rates(rates)
-    priced = pairs.join(pick, ["sim", "evt_dttm"]).join(r, F.col("bundle_id") == r._r_bundle)
-    return priced.groupBy("curr_cd").agg(
-        F.sum("_n").alias("n_rated_rows"), nan_sum(F.col("_mb") * F.col("rt_amt")).alias("total_cost")
+    p, r = _profiles(profiles), _rates(rates)
+    chain = p.join(plans_in_force(plans), p.sim == F.col("asset_id")).join(r, F.col("bundle_id") == r._r_bundle)
+    priced = _in_segment(usage, _dimension_side(chain.select("_p_pid", "segment_start", "segment_end", "rt_amt", "curr_cd")), "inner")
+    return priced.where(F.col("evt_dttm").isNotNull()).groupBy("curr_cd").agg(
+        F.count("*").alias("n_rated_rows"), nan_sum(F.col("mb") * F.col("rt_amt")).alias("total_cost")
     )
 
 
+def _again(key: Column) -> Column:
+    """The same text as an expression, so that grouping by it shuffles sums again and Spark may split a hot key in the join before."""
+    return F.concat(key, F.lit(""))
+
+
 def sid_profile_mismatch(usage: DataFrame, profiles: DataFrame) -> DataFrame:
     """Usage whose recorded SIM differs from the SIM its profile is installed on."""
     pairs = usage_with_profile(usage, profiles)
     disagree = F.col("sim").isNotNull() & (F.col("sid").isNull() | (F.col("sid") != F.col("sim")))
     return (
         pairs.where(disagree)
-        .groupBy("sid", "pid", F.col("sim").alias("profile_sim"))
+        .groupBy("sid", _again(F.col("pid")).alias("pid"), F.col("sim").alias("profile_sim"))
         .agg(F.count("*").alias("n_pairs"), nan_sum(F.col("mb")).alias("total_mb"))
     )
 
 
 def usage_outside_installation(usage: DataFrame, profiles: DataFrame) -> DataFrame:
     """Profiles with usage at times when none of their installations was active."""
-    lookups = usage.where(F.col("evt_dttm").isNotNull() & F.col("pid").isNotNull()).groupBy("pid", "evt_dttm").agg(
-        F.count("*").alias("_n")
-    )
-    inst = profiles.select(F.col("profile").alias("_p_pid"), "start_ts", "end_ts")
-    covers = (
-        F.col("start_ts").isNotNull()
-        & (F.col("start_ts") <= F.col("evt_dttm"))
-        & (F.col("end_ts").isNull() | (F.col("evt_dttm") <= F.col("end_ts")))
-    )
-    judged = (
-        lookups.join(inst, lookups.pid == inst._p_pid)
-        .groupBy("pid", "evt_dttm", "_n")
-        .agg(F.max(covers).alias("_covered"))
+    held = profiles.where(F.col("start_ts").isNotNull()).select(
+        F.col("profile").alias("_p_pid"), "start_ts", F.timestamp_add("MICROSECOND", F.lit(1), "end_ts").alias("_end"), F.lit(1).alias("_n")
     )
-    outside = ~F.col("_covered")
+    always = profiles.select(F.col("profile").alias("_p_pid"), beginning().alias("start_ts"), F.lit(None).cast("timestamp_ntz").alias("_end"), F.lit(0).alias("_n"))
+    windows = held.where(F.col("_end").isNull() | (F.col("start_ts") < F.col("_end"))).union(always).distinct()
+    cut = written_once(segments(windows, "_p_pid", "start_ts", "_end", F.max("_n").alias("installed")), "installation-segments")
+    found = _in_segment(usage.where(F.col("evt_dttm").isNotNull()), cut, "inner")
+    outside = F.when(F.col("installed") == 0, F.col("evt_dttm"))
     return (
-        judged.groupBy("pid")
+        found.groupBy(_again(F.col("pid")).alias("pid"))
         .agg(
-            F.sum(F.when(outside, F.col("_n")).otherwise(F.lit(0))).alias("n_outside"),
-            F.sum("_n").alias("n_usage"),
-            F.min(F.when(outside, F.col("evt_dttm"))).alias("first_outside"),
-            F.max(F.when(outside, F.col("evt_dttm"))).alias("last_outside"),
+            F.count(outside).alias("n_outside"),
+            F.count("*").alias("n_usage"),
+            F.min(outside).alias("first_outside"),
+            F.max(outside).alias("last_outside"),
         )
         .where(F.col("n_outside") > 0)
     )

@@ -19,7 +19,7 @@ from simbill.operators import conform
 from simbill.operators.audits import split_usage
 from simbill.operators.plan_history import merge_plan_updates
 from simbill.schemas import LATE_USAGE, LOAD_ORDER, PLAN_HISTORY, PLAN_UPDATES, PROFILES, RATE_CARD, USAGE
-from simbill.sources.raw import landing_inventory, read_raw
+from simbill.sources.raw import landing_inventory, read_complete
 from simbill.sources.tables import TableStore
 
 
@@ -34,8 +34,8 @@ class LoadResult:
 
 
 def _typed(spark: SparkSession, landing: str, table: str, loaded_at, id_start: int = 1) -> DataFrame:
-    raw = read_raw(spark, landing, table)
     try:
+        raw = read_complete(spark, landing, table)
         if table == RATE_CARD:
             return conform.rate_rows(raw, loaded_at)
         if table == PLAN_HISTORY:
@@ -58,10 +58,10 @@ def _write(store: TableStore, table: str, df: DataFrame, **kw):
 
 def _spark_message(err: Exception) -> str:
     text = str(err)
-    for marker in ("NULL in required column", "id is not a whole number", "value is not a number"):
-        i = text.find(marker)
-        if i >= 0:
-            return text[i : text.find("\n", i) if "\n" in text[i:] else None].strip()
+    for marker in ("NULL in required column", "is not a whole number", "value is not a number", "missing field", "reading Parquet column"):
+        for line in text.splitlines():
+            if marker in line:
+                return line.strip()
     return text.splitlines()[0] if text else repr(err)
 
 
@@ -101,7 +101,7 @@ def append_usage_batch(
     name = batch or feed
     if name not in store.batches(USAGE):
         start = (store.max_id(USAGE) or 0) + 1
-        raw = read_raw(spark, landing, feed)
+        raw = read_complete(spark, landing, feed)
         rows = conform.usage_table(raw, loaded_at, start=start, table=feed)
         _write(store, USAGE, rows, kind="append", batch=name, id_col="event_id")
     return store.read(USAGE)
@@ -119,7 +119,7 @@ def apply_plan_updates(
     done = {c.batch for c in store.commits(PLAN_HISTORY) if c.batch}
     if name not in done:
         base = store.read(PLAN_HISTORY)
-        updates = conform.plan_rows(read_raw(spark, landing, feed), loaded_at, table=feed)
+        updates = conform.plan_rows(read_complete(spark, landing, feed), loaded_at, table=feed)
         merged = merge_plan_updates(base, updates)
         _write(store, PLAN_HISTORY, merged, batch=name)
     return store.read(PLAN_HISTORY)
@@ -127,7 +127,7 @@ def apply_plan_updates(
 
 def quarantine_usage(spark: SparkSession, landing: str, store: TableStore, loaded_at=None) -> tuple[LoadResult, DataFrame]:
     """Load only usage rows fit to load; the others go to ``usage_quarantine`` with a reason."""
-    rows = conform.usage_rows(read_raw(spark, landing, USAGE), strict=True)
+    rows = conform.usage_rows(read_complete(spark, landing, USAGE), strict=True)
     good, bad = split_usage(rows)
     stamp = conform.loaded_at_literal(loaded_at)
     typed = conform.with_event_id(good).select("*", stamp.alias("crtd_dttm"), stamp.alias("upd_dttm"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simbill.operators import audits, conform, duplicates, graph, models, plan_history, quantiles, rating, sketches, usage
+from simbill.operators import audits, conform, duplicates, graph, models, plan_history, quantiles, rating, segments, sketches, usage
 from simbill.functions import clean_sum, tech_norm
 from simbill.plans import loads
 from simbill.schemas import ALL_FEEDS, LATE_USAGE, PLAN_HISTORY, PLAN_UPDATES, PROFILES, RATE_CARD, USAGE
@@ -312,6 +312,13 @@ def merged_plan_intervals(spark, landing):
     return plan_history.merged_plan_intervals(plan_rows(spark, landing))
 
 
+def resolve_plan_history(spark, landing):
+    """Store the plan history without overlaps; returns the stored table."""
+    store = _store(spark, "resolve_plan_history")
+    store.write("resolved_plan_history", segments.resolved_plans(plan_rows(spark, landing)))
+    return store.read("resolved_plan_history")
+
+
 def bundle_transitions(spark, landing):
     return plan_history.bundle_transitions(plan_rows(spark, landing))
 

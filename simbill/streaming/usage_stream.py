@@ -33,6 +33,7 @@ from simbill.functions import clean_sum, dedup_key_columns, event_date, hour_sta
 from simbill.operators import conform, duplicates, rating
 from simbill.schemas import LATE_USAGE, USAGE
 from simbill.session import new_work_dir
+from simbill.sources.raw import complete, with_absent_values
 from simbill.sources.tables import TableStore
 
 _SPARK_TYPES = {"integer": T.LongType(), "number": T.DoubleType(), "text": T.StringType()}
@@ -48,12 +49,14 @@ def usage_file_stream(spark: SparkSession, landing: str, feeds=(USAGE, LATE_USAG
     """Raw usage rows of the named feeds as a stream of landing files.
 
     Every Parquet file or folder whose name starts with a feed's name belongs to it.
+    A file that lacks a field stops the stream with an error that names both.
     """
     pattern = f"{landing.rstrip('/')}/{{{','.join(feeds)}}}*"
-    reader = spark.readStream.schema(raw_usage_schema()).option("pathGlobFilter", "*.parquet")
+    schema = with_absent_values(raw_usage_schema(), raw_usage_schema().names)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
+    return complete(reader.parquet(pattern), USAGE)
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:

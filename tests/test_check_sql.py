@@ -57,6 +57,7 @@ JOBS = {
     "profile_overlaps": reports.profile_overlaps,
     "plan_gaps": reports.plan_gaps,
     "merged_plan_intervals": reports.merged_plan_intervals,
+    "resolve_plan_history": reports.resolve_plan_history,
     "bundle_transitions": reports.bundle_transitions,
     "plan_change_reasons": reports.plan_change_reasons,
     "plans_as_of": reports.plans_as_of,

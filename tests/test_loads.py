@@ -167,3 +167,41 @@ def test_full_refresh_stops_before_analysis_on_bad_schema(spark, landing, tmp_pa
     with pytest.raises(loads.LoadError, match="tech"):
         refresh.full_refresh_run(spark, str(landing), str(tmp_path / "bad"), LOADED)
     assert not (tmp_path / "bad").exists()
+
+
+def test_every_file_of_a_feed_needs_every_field(spark, landing, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = pq.read_table(landing / "usage_events.parquet")
+    (landing / "usage_events.parquet").unlink()
+    (landing / "usage_events").mkdir()
+    pq.write_table(first, landing / "usage_events" / "a.parquet")
+    pq.write_table(first.append_column("note", pa.array(["x"] * len(first))), landing / "usage_events" / "b.parquet")
+    assert loads.load_table(spark, str(landing), store, USAGE, LOADED).rows == 2 * len(first)
+    for name in ("tech", "sid", "mb"):
+        pq.write_table(first.drop([name]), landing / "usage_events" / "b.parquet")
+        with pytest.raises(loads.LoadError, match=f"usage_events: missing field {name} in .*b.parquet|usage_events: missing field {name}"):
+            loads.load_table(spark, str(landing), store, USAGE, LOADED)
+        status = {r.field_name: r.status for r in validate_raw_schemas(spark, str(landing), [USAGE]).collect()}
+        assert [x for x, y in status.items() if y != "ok"] == [name] and status[name] == "missing"
+    assert store.read(USAGE).count() == 2 * len(first)
+    codes = pa.array(range(len(first)), pa.int64())  # made-up defect for the test: numbers where text is expected
+    pq.write_table(first.set_column(6, "tech", codes).append_column("note", codes), landing / "usage_events" / "b.parquet")
+    status = {r.field_name: (r.status, r.found_type) for r in validate_raw_schemas(spark, str(landing), [USAGE]).collect()}
+    assert status["tech"] == ("wrong_type", "bigint") and status["mb"] == ("ok", "double")
+    with pytest.raises(loads.LoadError, match="tech"):
+        loads.load_table(spark, str(landing), store, USAGE, LOADED)
+
+
+def test_numbers_load_only_if_nothing_is_lost(spark, landing, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    rates = pq.read_table(landing / "rate_card.parquet")
+    ids = [float(x) for x in rates.column("bundle_id").to_pylist()]
+    for value, fits in ((8.0, True), (7.9, False), (float("nan"), False), (1e19, False), (2.0**63, False)):
+        changed = rates.set_column(0, "bundle_id", pa.array([value, *ids[1:]]))
+        pq.write_table(changed, landing / "rate_card.parquet")
+        if fits:
+            loads.load_table(spark, str(landing), store, RATE_CARD, LOADED)
+            assert store.read(RATE_CARD).where("bundle_id = 8").count() >= 1
+        else:
+            with pytest.raises(loads.LoadError, match="rate_card.bundle_id: value is not a whole number"):
+                loads.load_table(spark, str(landing), store, RATE_CARD, LOADED)

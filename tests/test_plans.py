@@ -52,7 +52,7 @@ def test_pricing_pushes_filters_and_never_shuffles_usage_when_dimensions_are_sma
     scan = [ln for ln in plan.splitlines() if "usage_events.parquet" in ln]
     assert scan and "PushedFilters: [IsNotNull(pid), IsNotNull(evt_dttm)]" in scan[0]
     assert "Exchange hashpartitioning" not in plan
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 1  # the dimensions are joined and written before
 
 
 @pytest.mark.parametrize(
