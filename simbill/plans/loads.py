@@ -20,7 +20,7 @@ from simbill.operators.audits import split_usage
 from simbill.operators.plan_history import merge_plan_updates
 from simbill.schemas import LATE_USAGE, LOAD_ORDER, PLAN_HISTORY, PLAN_UPDATES, PROFILES, RATE_CARD, USAGE
 from simbill.sources.raw import landing_inventory, read_complete
-from simbill.sources.tables import TableStore
+from simbill.sources.tables import Commit, TableStore
 
 
 class LoadError(RuntimeError):
@@ -49,13 +49,19 @@ def _typed(spark: SparkSession, landing: str, table: str, loaded_at, id_start: i
     raise ValueError(f"no load for {table}")
 
 
-def _write(store: TableStore, table: str, df: DataFrame, **kw):
+def _staged(store: TableStore, table: str, df: DataFrame, **kw) -> Commit:
     try:
-        return store.write(table, df, **kw)
+        return store.stage(table, df, **kw)
     except Exception as err:
         raise LoadError(f"load of {table} failed: {_spark_message(err)}") from err
 
 
+def _write(store: TableStore, table: str, df: DataFrame, **kw) -> Commit:
+    commit = _staged(store, table, df, **kw)
+    store.commit([commit])
+    return commit
+
+
 def _spark_message(err: Exception) -> str:
     text = str(err)
     for marker in ("NULL in required column", "is not a whole number", "value is not a number", "missing field", "reading Parquet column"):
@@ -89,39 +95,54 @@ def load_all_tables(spark: SparkSession, landing: str, store: TableStore, loaded
     )
 
 
-def append_usage_batch(
-    spark: SparkSession, landing: str, store: TableStore, feed: str = LATE_USAGE, batch: str | None = None, loaded_at=None
-) -> DataFrame:
-    """Append a later usage delivery with event ids above every stored id.
+def _staged_usage(store: TableStore, raw: DataFrame, feed: str, batch: str, loaded_at) -> list[Commit]:
+    rows = conform.usage_table(raw, loaded_at, start=(store.max_id(USAGE) or 0) + 1, table=feed)
+    return [_staged(store, USAGE, rows, kind="append", batches=[batch], id_col="event_id")]
 
-    The batch name (default: the feed name) is recorded with the commit; a
-    batch already appended is skipped, so a finished append can be rerun
-    safely and a stopped one simply runs again.
-    """
+
+def stage_usage_batch(spark: SparkSession, landing: str, store: TableStore, feed: str = LATE_USAGE, batch: str | None = None, loaded_at=None) -> list[Commit]:
+    """Write a later usage delivery with event ids above every stored id; nothing if the table has it."""
     name = batch or feed
-    if name not in store.batches(USAGE):
-        start = (store.max_id(USAGE) or 0) + 1
-        raw = read_complete(spark, landing, feed)
-        rows = conform.usage_table(raw, loaded_at, start=start, table=feed)
-        _write(store, USAGE, rows, kind="append", batch=name, id_col="event_id")
+    if name in store.batches(USAGE):
+        return []
+    try:
+        return _staged_usage(store, read_complete(spark, landing, feed), feed, name, loaded_at)
+    except (ValueError, TypeError) as err:
+        raise LoadError(str(err)) from err
+
+
+def append_usage_rows(store: TableStore, raw: DataFrame, batch: str, loaded_at=None) -> None:
+    """Append raw usage rows as the delivery ``batch``, unless the table has it."""
+    if batch not in store.batches(USAGE):
+        store.commit(_staged_usage(store, raw, USAGE, batch, loaded_at))
+
+
+def append_usage_batch(spark: SparkSession, landing: str, store: TableStore, feed: str = LATE_USAGE, batch: str | None = None, loaded_at=None) -> DataFrame:
+    """Append a later usage delivery; running it again changes nothing."""
+    if staged := stage_usage_batch(spark, landing, store, feed, batch, loaded_at):
+        store.commit(staged)
     return store.read(USAGE)
 
 
-def apply_plan_updates(
-    spark: SparkSession, landing: str, store: TableStore, feed: str = PLAN_UPDATES, batch: str | None = None, loaded_at=None
-) -> DataFrame:
+def stage_plan_updates(spark: SparkSession, landing: str, store: TableStore, feed: str = PLAN_UPDATES, batch: str | None = None, loaded_at=None) -> list[Commit]:
+    """Write the plan history merged with a delivery of plan versions; nothing if the table has it."""
+    name, known = batch or feed, store.batches(PLAN_HISTORY)
+    if name in known:
+        return []
+    try:
+        updates = conform.plan_rows(read_complete(spark, landing, feed), loaded_at, table=feed)
+    except (ValueError, TypeError) as err:
+        raise LoadError(str(err)) from err
+    return [_staged(store, PLAN_HISTORY, merge_plan_updates(store.read(PLAN_HISTORY), updates), batches=sorted(known | {name}))]
+
+
+def apply_plan_updates(spark: SparkSession, landing: str, store: TableStore, feed: str = PLAN_UPDATES, batch: str | None = None, loaded_at=None) -> DataFrame:
     """Upsert a delivery of plan versions into the stored plan history.
 
-    The merged history replaces the old one atomically; the update's name is
-    recorded so applying the same delivery again changes nothing.
+    Running it again changes nothing; after a reload of the history it applies anew.
     """
-    name = batch or feed
-    done = {c.batch for c in store.commits(PLAN_HISTORY) if c.batch}
-    if name not in done:
-        base = store.read(PLAN_HISTORY)
-        updates = conform.plan_rows(read_complete(spark, landing, feed), loaded_at, table=feed)
-        merged = merge_plan_updates(base, updates)
-        _write(store, PLAN_HISTORY, merged, batch=name)
+    if staged := stage_plan_updates(spark, landing, store, feed, batch, loaded_at):
+        store.commit(staged)
     return store.read(PLAN_HISTORY)
 
 

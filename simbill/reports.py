@@ -416,6 +416,20 @@ def append_late_batch(spark, landing):
     return loads.append_usage_batch(spark, landing, store, LATE_USAGE, loaded_at=LOADED_AT)
 
 
+def compact_usage_table(spark, landing, deliveries: int = 50):
+    """Take usage in as many small deliveries, merge their files and return the stored table."""
+    store = _store(spark, "compact_usage_table")
+    rows = raw_source.read_complete(spark, landing, USAGE)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    dealt = TableStore(spark, f"{store.root}/deliveries")
+    dealt.write(USAGE, rows.withColumn("delivery", part), partition_by=["delivery"])
+    arrived = dealt.read(USAGE)
+    for k in range(deliveries):
+        loads.append_usage_rows(store, arrived.where(F.col("delivery") == k).drop("delivery"), f"delivery-{k}", LOADED_AT)
+    store.compact(USAGE)
+    return store.read(USAGE)
+
+
 def merge_plan_updates(spark, landing):
     store = _store(spark, "merge_plan_updates")
     loads.load_table(spark, landing, store, PLAN_HISTORY, LOADED_AT)
