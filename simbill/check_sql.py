@@ -436,3 +436,53 @@ states AS (SELECT m.asset_id, m.t, (
 changes AS (SELECT * FROM states QUALIFY bundle_id IS DISTINCT FROM lag(bundle_id) OVER (PARTITION BY asset_id ORDER BY t)),
 stretches AS (SELECT asset_id, bundle_id, t AS eff_dttm, lead(t) OVER (PARTITION BY asset_id ORDER BY t) AS x_dttm FROM changes)
 SELECT * FROM stretches WHERE bundle_id IS NOT NULL"""
+
+_BILL = """SELECT p.sim, CAST(date_trunc('month', d.evt_dttm) AS DATE) AS month, r.curr_cd, d.mb * r.rt_amt AS cost, {run} AS run
+FROM {usage} d JOIN p ON d.pid = p.profile JOIN {plans} h ON p.sim = h.asset_id AND d.evt_dttm BETWEEN h.eff_dttm AND h.x_dttm JOIN r ON h.bundle_id = r.bundle_id"""
+
+
+def _once(usage: str) -> str:
+    """Each session's earliest loaded row."""
+    return f"""(SELECT * FROM {usage} QUALIFY ROW_NUMBER() OVER (PARTITION BY sid, evt_dttm, {_MB_KEY} ORDER BY ld_dttm NULLS LAST, pid NULLS LAST) = 1)"""
+
+
+def _merged(versions: str) -> str:
+    """Each plan version's newest row."""
+    return f"""(SELECT * FROM {versions} WHERE eff_dttm IS NOT NULL QUALIFY ROW_NUMBER() OVER (
+        PARTITION BY asset_id, eff_dttm ORDER BY upd_dttm DESC NULLS LAST, src DESC, bundle_id, x_dttm NULLS LAST) = 1)"""
+
+
+REBILL_AFTER_CORRECTIONS = f"""WITH {USAGE_CTE}, {LATE_CTE}, {PROFILE_CTE}, {PLAN_CTE}, {PLAN_UPDATE_CTE}, {RATE_CTE},
+every_u AS (SELECT * FROM u UNION ALL SELECT * FROM lb), old_h AS (SELECT *, 0 AS src FROM h), every_h AS (SELECT * FROM old_h UNION ALL SELECT *, 1 FROM hu),
+bills AS ({_BILL.format(run=1, usage=_once("u"), plans=_merged("old_h"))} UNION ALL {_BILL.format(run=2, usage=_once("every_u"), plans=_merged("every_h"))})
+SELECT sim, month, curr_cd, COUNT(*) FILTER (run = 1) AS first_rows, SUM(cost) FILTER (run = 1) AS first_cost,
+    COUNT(*) FILTER (run = 2) AS corrected_rows, SUM(cost) FILTER (run = 2) AS corrected_cost FROM bills GROUP BY 1, 2, 3"""
+
+REPAIR_USAGE_PROFILES = f"""WITH {USAGE_CTE}, {PROFILE_CTE}, n AS (SELECT ROW_NUMBER() OVER () AS rid, * FROM u),
+c AS (SELECT n.rid, COUNT(DISTINCT p.profile) AS k, MIN(p.profile) AS one FROM n JOIN p
+    ON n.sid = p.sim AND p.start_ts <= n.evt_dttm AND (p.end_ts IS NULL OR n.evt_dttm < p.end_ts) GROUP BY 1),
+s AS (SELECT n.*, c.one, CASE WHEN n.pid IN (SELECT profile FROM p) THEN 'delivered' WHEN c.k IS NULL THEN 'unresolved'
+    WHEN c.k = 1 THEN 'recovered' ELSE 'ambiguous' END AS pid_status FROM n LEFT JOIN c USING (rid))
+SELECT sid, CASE WHEN pid_status = 'recovered' THEN one ELSE pid END AS pid, evt_dttm, mb, cc1, cc2, tech, apn_nm, src_nm, ld_dttm,
+    pid AS delivered_pid, pid_status FROM s"""
+
+ROAMING_STAYS = f"""WITH {USAGE_CTE},
+m AS (SELECT *, lag(cc1) OVER w IS DISTINCT FROM cc1 AS new FROM u WHERE sid IS NOT NULL AND evt_dttm IS NOT NULL AND cc1 IS NOT NULL
+    WINDOW w AS (PARTITION BY sid ORDER BY evt_dttm, cc1)),
+s AS (SELECT *, SUM(CAST(new AS INT)) OVER (PARTITION BY sid ORDER BY evt_dttm, cc1) AS stay FROM m)
+SELECT sid, cc1, MIN(evt_dttm) AS stay_start, MAX(evt_dttm) AS stay_end, COUNT(*) AS n_events,
+    COALESCE(SUM(mb) FILTER (NOT isnan(mb)), 0.0) AS total_mb FROM s GROUP BY sid, stay, cc1"""
+
+SIM_COHORT_RETENTION = f"""WITH {USAGE_CTE}, {PLAN_CTE},
+c AS (SELECT asset_id, CAST(date_trunc('month', MIN(eff_dttm)) AS DATE) AS cohort_month FROM h WHERE eff_dttm IS NOT NULL GROUP BY 1),
+n AS (SELECT cohort_month, COUNT(*) AS cohort_sims FROM c GROUP BY 1),
+a AS (SELECT cohort_month, CAST(date_trunc('month', evt_dttm) AS DATE) AS usage_month, COUNT(DISTINCT sid) AS active_sims,
+    COALESCE(SUM(mb) FILTER (NOT isnan(mb)), 0.0) AS total_mb FROM u JOIN c ON sid = asset_id WHERE evt_dttm IS NOT NULL GROUP BY 1, 2)
+SELECT cohort_month, usage_month, cohort_sims, active_sims, active_sims / cohort_sims AS retention, total_mb
+FROM a JOIN n USING (cohort_month) WHERE usage_month >= cohort_month"""
+
+PUBLISH_REPORTS = f"""WITH d AS ({DUPLICATE_GROUPS}), c AS ({COST_BREAKDOWN}), t AS ({DAILY_USAGE})
+SELECT 'duplicate_groups' AS report, ROW_NUMBER() OVER (ORDER BY duplicate_count DESC, sid NULLS LAST, evt_dttm NULLS LAST, mb NULLS LAST) AS line,
+    CAST(duplicate_count AS DOUBLE) AS measure, sid, evt_dttm, mb, NULL AS curr_cd, NULL AS tech, NULL AS event_date FROM d
+UNION ALL SELECT 'cost_breakdown', ROW_NUMBER() OVER (ORDER BY total_cost DESC NULLS LAST, curr_cd NULLS LAST, tech NULLS LAST), total_cost, NULL, NULL, NULL, curr_cd, tech, NULL FROM c
+UNION ALL SELECT 'daily_usage', ROW_NUMBER() OVER (ORDER BY event_date), total_mb, NULL, NULL, NULL, NULL, NULL, event_date FROM t"""

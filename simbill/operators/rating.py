@@ -277,6 +277,39 @@ def usage_outside_installation(usage: DataFrame, profiles: DataFrame) -> DataFra
     )
 
 
+def repaired_usage(usage: DataFrame, profiles: DataFrame) -> DataFrame:
+    """All usage rows, with the profile found through the SIM where the delivered one is missing or unknown.
+
+    delivered_pid keeps what was delivered. pid_status is 'delivered' for a known
+    profile, 'recovered' if exactly one profile was installed on the SIM at that time,
+    'ambiguous' if there were several (pid stays), and 'unresolved' if there was none.
+    """
+    known = profiles.select(F.col("profile").alias("_known")).distinct()
+    windows = profiles.where(F.col("sim").isNotNull() & F.col("start_ts").isNotNull() & (F.col("end_ts").isNull() | (F.col("start_ts") < F.col("end_ts"))))
+    installed = segments(windows, "sim", "start_ts", "end_ts", F.min("profile").alias("_first"), F.max("profile").alias("_last"))
+    named = usage.join(known, usage.pid == known._known, "left")
+    when = F.col("evt_dttm")
+    held = (when >= F.col("segment_start")) & (F.col("segment_end").isNull() | (when < F.col("segment_end")))
+    found = named.join(written_once(installed, "installed-profiles"), F.col("_known").isNull() & (F.col("sid") == F.col("sim")) & held, "left")
+    one = F.col("_first") == F.col("_last")
+    status = F.when(F.col("_known").isNotNull(), "delivered").when(F.col("_first").isNull(), "unresolved").when(one, "recovered").otherwise("ambiguous")
+    repaired = found.withColumns({"delivered_pid": F.col("pid"), "pid_status": status, "pid": F.when(one, F.col("_first")).otherwise(F.col("pid"))})
+    return repaired.select(*usage.columns, "delivered_pid", "pid_status")
+
+
+def compared_bills(first: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Rated rows and cost per SIM, month and currency in two states of the same bill.
+
+    Every combination that either state has is there; NULL is a currency of its own.
+    """
+    both = first.withColumn("_first", F.lit(True)).unionByName(corrected.withColumn("_first", F.lit(False)))
+    old = F.col("_first")
+    return both.groupBy("sim", month_start(F.col("evt_dttm")).alias("month"), "curr_cd").agg(
+        F.count(F.when(old, 1)).alias("first_rows"), nan_sum(F.when(old, F.col("cost"))).alias("first_cost"),
+        F.count(F.when(~old, 1)).alias("corrected_rows"), nan_sum(F.when(~old, F.col("cost"))).alias("corrected_cost"),
+    )
+
+
 def _micros(ts):
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
@@ -364,6 +397,7 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
 
 __all__ = [
     "asof_cost_by_currency",
+    "compared_bills",
     "cost_breakdown",
     "cost_by_bundle",
     "cost_by_day",
@@ -377,6 +411,7 @@ __all__ = [
     "rate_usage",
     "rated_fanout_histogram",
     "rated_usage",
+    "repaired_usage",
     "sid_profile_mismatch",
     "total_cost",
     "unrated_usage",

@@ -283,3 +283,16 @@ __all__ = [
     "usage_by_sim",
     "usage_by_tech",
 ]
+
+
+def cohort_retention(plans: DataFrame, usage: DataFrame) -> DataFrame:
+    """How many SIMs of each activation month have usage in the months from then on.
+
+    A SIM's cohort is the month in which its first plan version starts.
+    """
+    cohorts = plans.where(F.col("eff_dttm").isNotNull()).groupBy("asset_id").agg(month_start(F.min("eff_dttm")).alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_sims"))
+    months = usage.where(F.col("evt_dttm").isNotNull()).groupBy("sid", month_start(F.col("evt_dttm")).alias("usage_month")).agg(clean_sum(F.col("mb")).alias("mb"))
+    active = months.join(cohorts, (F.col("sid") == F.col("asset_id")) & (F.col("usage_month") >= F.col("cohort_month")))
+    kept = active.groupBy("cohort_month", "usage_month").agg(F.count("*").alias("active_sims"), F.sum("mb").alias("total_mb")).join(sizes, "cohort_month")
+    return kept.select("cohort_month", "usage_month", "cohort_sims", "active_sims", (F.col("active_sims") / F.col("cohort_sims")).alias("retention"), "total_mb")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simbill.operators import audits, conform, duplicates, graph, models, plan_history, quantiles, rating, segments, sketches, usage
+from simbill.operators import audits, conform, duplicates, graph, lines, models, plan_history, quantiles, rating, segments, sketches, stays, usage
 from simbill.functions import clean_sum, tech_norm
 from simbill.plans import loads
 from simbill.schemas import ALL_FEEDS, LATE_USAGE, PLAN_HISTORY, PLAN_UPDATES, PROFILES, RATE_CARD, USAGE
@@ -191,6 +191,14 @@ def restated_daily_usage(spark, landing):
     )
 
 
+def roaming_stays(spark, landing):
+    return stays.roaming_stays(usage_rows(spark, landing, present=("sid", "evt_dttm", "cc1")))
+
+
+def sim_cohort_retention(spark, landing):
+    return usage.cohort_retention(plan_rows(spark, landing), usage_rows(spark, landing, present=("sid", "evt_dttm")))
+
+
 # ---------------------------------------------------------------- duplicates
 
 
@@ -281,6 +289,25 @@ def asof_cost_by_currency(spark, landing):
     return rating.asof_cost_by_currency(usage_rows(spark, landing, present=PRICEABLE), *_dims(spark, landing))
 
 
+def rebill_after_corrections(spark, landing):
+    """Cost per SIM, month and currency before and after the late usage and plan deliveries."""
+    profiles, plans, rates = _dims(spark, landing)
+    usage_then, late = usage_rows(spark, landing), usage_rows(spark, landing, LATE_USAGE)
+    updates = plan_rows(spark, landing, PLAN_UPDATES)
+
+    def bill(rows, changes):
+        return rating.rated_usage(duplicates.deduplicate(rows), profiles, plan_history.merge_plan_updates(plans, changes), rates)
+
+    return rating.compared_bills(bill(usage_then, updates.limit(0)), bill(usage_then.unionByName(late), updates))
+
+
+def repair_usage_profiles(spark, landing):
+    """Store usage with recovered profiles; returns the stored table."""
+    store = _store(spark, "repair_usage_profiles")
+    store.write("repaired_usage", rating.repaired_usage(usage_rows(spark, landing), profile_rows(spark, landing)))
+    return store.read("repaired_usage")
+
+
 def priority_rated_cost(spark, landing):
     return rating.priority_rated_usage(usage_rows(spark, landing), *_dims(spark, landing))
 
@@ -452,3 +479,30 @@ def clustered_dimension_write(spark, landing):
     store = _store(spark, "clustered_dimension_write")
     counts = loads.write_clustered_dimensions(store, plan_rows(spark, landing), profile_rows(spark, landing), rate_rows(spark, landing))
     return spark.createDataFrame(sorted(counts.items()), "table_name string, n_rows long")
+
+
+# ---------------------------------------------------------------- published reports
+
+# Each report with the column its lines are about and those that tell them apart. Daily usage runs by day.
+PUBLISHED = (
+    (duplicate_groups, "duplicate_count", ("sid", "evt_dttm", "mb")),
+    (cost_breakdown, "total_cost", ("curr_cd", "tech")),
+    (daily_usage, "total_mb", ("event_date",)),
+)
+
+
+def publish_reports(spark, landing):
+    """Store the duplicate, cost and daily usage reports as numbered lines; returns all three.
+
+    Most repeats, highest cost and earliest day come first, and NULL comes last.
+    """
+    store, empty = _store(spark, "publish_reports"), "sid string, evt_dttm timestamp_ntz, mb double, curr_cd string, tech string, event_date date"
+    every = spark.createDataFrame([], f"report string, line bigint, measure double, {empty}")
+    for report, measure, keys in PUBLISHED:
+        name, order = report.__name__, [F.col(x).asc_nulls_last() for x in keys]
+        if report is not daily_usage:
+            order = [F.col(measure).desc_nulls_last(), *order]
+        rows = lines.numbered(report(spark, landing), *order)
+        store.write(name, rows.select(F.lit(name).alias("report"), "line", F.col(measure).cast("double").alias("measure"), *keys).orderBy("line"))
+        every = every.unionByName(store.read(name), allowMissingColumns=True)
+    return every

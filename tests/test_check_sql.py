@@ -57,6 +57,11 @@ JOBS = {
     "profile_overlaps": reports.profile_overlaps,
     "plan_gaps": reports.plan_gaps,
     "merged_plan_intervals": reports.merged_plan_intervals,
+    "publish_reports": reports.publish_reports,
+    "rebill_after_corrections": reports.rebill_after_corrections,
+    "repair_usage_profiles": reports.repair_usage_profiles,
+    "roaming_stays": reports.roaming_stays,
+    "sim_cohort_retention": reports.sim_cohort_retention,
     "resolve_plan_history": reports.resolve_plan_history,
     "bundle_transitions": reports.bundle_transitions,
     "plan_change_reasons": reports.plan_change_reasons,
