@@ -82,7 +82,9 @@ def mixed(documents: DataFrame, size: Column, share: float = 1.5, weights: tuple
 
 def mixed_copies(documents: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as a mix by words takes it."""
-    # Words are counted once. A hash stands for the text, which only orders rows that tie.
-    sized = stored(documents.select("doc_id", "source", F.xxhash64("text").alias("text"), word_count(F.col("text")).alias("size"), F.struct("*").alias("document")), "sized-documents")
-    mix = mixed(sized, F.col("size")).where("copies > 0")
+    # The mix works on ids and sizes; texts are only read again for the copies. A hash orders rows that tie.
+    held = stored(documents.select(F.monotonically_increasing_id().alias("id"), word_count(F.col("text")).alias("size"), F.struct("*").alias("document")), "sized-documents")
+    slim = held.select("id", "size", F.col("document.doc_id").alias("doc_id"), F.col("document.source").alias("source"), F.xxhash64("document.text").alias("text"))
+    copies = stored(mixed(stored(slim, "document-sizes"), F.col("size")).where("copies > 0").select(F.col("id").alias("taken"), "copies"), "copies")
+    mix = held.join(copies, F.col("id") == F.col("taken"))
     return mix.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -31,35 +31,52 @@ SAMPLE_DOCUMENTS = 2_000
 RESULT = "struct<n_assign: bigint, n_access: bigint, n_hex: bigint, base: string, spans: string>"
 
 
+#: Four words in a row, which make a name when they are joined.
+FOUR_WORDS = r"(?:[A-Za-z]{2,}+[^A-Za-z]++){3}[A-Za-z]{2,}+"
+#: Ways to join them; the last two times in capitals, and as words that start with one.
+MARKS = ("_", "-", "/", "", "=", "_", "")
+#: Observations that a character's neighbours weigh against the shares that all characters have in the class.
+PRIOR = 4.0
+
+
 def labelled_samples(documents: DataFrame, n: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Samples (``sample``, ``random``) made from up to ``n`` documents, chosen by a hash of the id.
+    """Samples (``sample``, ``random``) made from ``n`` documents, chosen by a hash of the id.
 
     Digests of the texts, written in hexadecimal and base 64, are random
     strings. The documents' words, alone and joined as names and paths join
-    them, are identifiers.
+    them, are identifiers. Whole texts are read; empty ones give no identifiers.
     """
-    some = documents.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(n)
+    order = F.xxhash64("doc_id", F.lit(5))
+    chosen = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(order, "doc_id").limit(n)  # n ids, hence the broadcast
+    some = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     digest = F.unhex(F.sha2("text", 256))
     code = F.regexp_replace(F.base64(digest), r"=+$", "")
     randoms = some.select(F.explode(F.array(code, F.translate(code, "+/", "ab"), F.sha2("text", 256), F.upper(F.substring(F.translate(code, "+/", "ab"), 1, 20)))).alias("sample"), F.lit(True).alias("random"))
-    found = F.slice(F.regexp_extract_all("text", F.lit(r"([A-Za-z]{2,})"), 1), 1, 60)
-    joined = [F.array_join(F.slice("w", k * 12 + 1, 4), mark) for k, mark in enumerate(("_", "-", "/", "", "="))]
-    names = some.select(found.alias("w")).select(F.explode(F.concat(F.array(*joined, F.upper(joined[0]), F.array_join(F.transform(F.slice("w", 5, 4), F.initcap), "")), F.slice("w", 1, 20))).alias("sample"), F.lit(False).alias("random"))
-    return randoms.union(names).where(F.length("sample") > 1)
+    turn = lambda at: F.pmod(at, F.lit(len(MARKS)))
+    joined = lambda x, at: F.regexp_replace(x, F.lit("[^A-Za-z]+"), F.element_at(F.array(*map(F.lit, MARKS)), turn(at) + 1))
+    cased = lambda x, at: F.when(turn(at) == 5, F.upper(x)).when(turn(at) == 6, F.initcap(F.regexp_replace(x, "[^A-Za-z]+", " "))).otherwise(x)
+    names = F.transform(F.regexp_extract_all("text", F.lit(FOUR_WORDS), F.lit(0)), lambda x, at: joined(cased(x, at), at))
+    single = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))
+    ordinary = some.select(F.explode(F.concat(names, single)).alias("sample"), F.lit(False).alias("random"))
+    return randoms.union(ordinary).where(F.length("sample") > 1)
 
 
 def fit(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio (random to ordinary) of each character after each other; 128 by 128, so of fixed size.
 
-    NULL samples are ignored. Without samples of a class its characters are equally likely.
+    What rarely or never follows a character is judged by how common it is in its
+    class. NULL samples are ignored. Without samples of a class its characters are
+    equally likely.
     """
     chars = F.expr("transform(sequence(1, length(sample) - 1), i -> substring(sample, i, 2))")
     pairs = samples.where(F.length("sample") > 1).select("random", F.explode(chars).alias("pair")).groupBy("random", "pair").count().collect()
-    counts = np.full((2, 128, 128), 0.2)
+    counts = np.zeros((2, 128, 128))
     for row in pairs:
         if row.pair.isascii():
             counts[int(row.random), ord(row.pair[0]), ord(row.pair[1])] += row["count"]
-    shares = counts / counts.sum(2, keepdims=True)
+    common = counts.sum(1, keepdims=True) + 0.2
+    common /= common.sum(2, keepdims=True)
+    shares = (counts + PRIOR * common) / (counts.sum(2, keepdims=True) + PRIOR)
     return np.log(shares[1] / shares[0])
 
 
