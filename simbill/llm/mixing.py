@@ -86,5 +86,5 @@ def mixed_copies(documents: DataFrame) -> DataFrame:
     held = stored(documents.select(F.monotonically_increasing_id().alias("id"), word_count(F.col("text")).alias("size"), F.struct("*").alias("document")), "sized-documents")
     slim = held.select("id", "size", F.col("document.doc_id").alias("doc_id"), F.col("document.source").alias("source"), F.xxhash64("document.text").alias("text"))
     copies = stored(mixed(stored(slim, "document-sizes"), F.col("size")).where("copies > 0").select(F.col("id").alias("taken"), "copies"), "copies")
-    mix = held.join(copies, F.col("id") == F.col("taken"))
+    mix = held.join(copies.hint("merge"), F.col("id") == F.col("taken"))  # grows with the documents, so it is never sent to every task
     return mix.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
