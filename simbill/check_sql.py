@@ -486,3 +486,10 @@ SELECT 'duplicate_groups' AS report, ROW_NUMBER() OVER (ORDER BY duplicate_count
     CAST(duplicate_count AS DOUBLE) AS measure, sid, evt_dttm, mb, NULL AS curr_cd, NULL AS tech, NULL AS event_date FROM d
 UNION ALL SELECT 'cost_breakdown', ROW_NUMBER() OVER (ORDER BY total_cost DESC NULLS LAST, curr_cd NULLS LAST, tech NULLS LAST), total_cost, NULL, NULL, NULL, curr_cd, tech, NULL FROM c
 UNION ALL SELECT 'daily_usage', ROW_NUMBER() OVER (ORDER BY event_date), total_mb, NULL, NULL, NULL, NULL, NULL, event_date FROM t"""
+
+SPEND_LIMIT_ALERTS = f"""WITH {RATED_CTE},
+g AS (SELECT sim, CAST(date_trunc('month', evt_dttm) AS DATE) AS month, curr_cd, evt_dttm, SUM(cost) AS cost FROM rated
+    WHERE cost IS NOT NULL AND NOT isnan(cost) GROUP BY ALL),
+s AS (SELECT *, SUM(cost) OVER (PARTITION BY sim, month, curr_cd ORDER BY evt_dttm) AS spend, SUM(cost) OVER (PARTITION BY sim, month, curr_cd) AS month_spend FROM g)
+SELECT sim, month, curr_cd, MIN(evt_dttm) AS crossed_at, arg_min(spend, evt_dttm) AS spend_then, MIN(month_spend) AS month_spend
+FROM s WHERE spend > 50 GROUP BY 1, 2, 3"""

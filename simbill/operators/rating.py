@@ -16,10 +16,10 @@ dimension side passes the broadcast size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.functions import epoch_ntz, event_date, month_start, nan_sum, tech_norm, trimmed
+from simbill.functions import clean_sum, epoch_ntz, event_date, hour_start, month_start, nan_sum, tech_norm, trimmed
 from simbill.operators.duplicates import deduplicate
 from simbill.operators.segments import beginning, plans_in_force, segments
 from simbill.session import written_once
@@ -314,13 +314,30 @@ def _micros(ts):
     return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
 
 
+def _chosen_segments(profiles: DataFrame, plans: DataFrame) -> DataFrame:
+    """All of time for each profile id, with the one SIM and bundle (NULL if none) that count there."""
+    held = profiles.where(F.col("sim").isNotNull()).select("profile", "sim", "start_ts", "end_ts").distinct()
+    rank = F.struct(F.lit(0).alias("elsewhen"), (-_micros(F.col("start_ts"))).alias("started"), "sim")
+    covering = held.where(F.col("start_ts").isNotNull()).select("profile", F.col("start_ts").alias("_from"), F.timestamp_add("MICROSECOND", F.lit(1), "end_ts").alias("_to"), rank.alias("rank"))
+    late = F.struct(F.lit(1).alias("elsewhen"), F.coalesce(-_micros(F.col("start_ts")), F.lit(2**62)).alias("started"), "sim")
+    always = held.select("profile", beginning().alias("_from"), F.lit(None).cast("timestamp_ntz").alias("_to"), late.alias("rank"))
+    windows = covering.where(F.col("_to").isNull() | (F.col("_from") < F.col("_to"))).union(always)
+    installed = segments(windows, "profile", "_from", "_to", F.min("rank")["sim"].alias("sim")).toDF("_p_pid", "_start", "_end", "sim")
+    # Every SIM also has a version without a bundle, which any real one replaces.
+    none = held.select(F.col("sim").alias("asset_id"), beginning().alias("eff_dttm")).distinct()
+    in_force = plans_in_force(plans.select("asset_id", "bundle_id", "eff_dttm", "x_dttm", "upd_dttm").unionByName(none, allowMissingColumns=True))
+    overlap = (F.col("_end").isNull() | (F.col("segment_start") < F.col("_end"))) & (F.col("segment_end").isNull() | (F.col("_start") < F.col("segment_end")))
+    both = installed.join(in_force, (F.col("sim") == F.col("asset_id")) & overlap)
+    return both.select("_p_pid", "sim", "bundle_id", F.greatest("_start", "segment_start").alias("segment_start"), F.least("_end", "segment_end").alias("segment_end"))
+
+
 def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
     """Price each usage row once, under a single chosen installation, version and rate row.
 
     * Installation: among profile rows of the event's pid with a SIM, one whose
       window covers the event is preferred, then the latest start, then the
       smallest SIM.
-    * Version: the one in force with half-open windows (eff <= t < end, open
+    * Version: the SIM's one in force with half-open windows (eff <= t < end, open
       ends apply), latest start, then latest update, then smallest bundle.
     * Rate row of that bundle: it must apply to the event -- technology
       (trimmed, lower-cased; NULL means any), both network codes (NULL means
@@ -329,70 +346,66 @@ def priority_rated_usage(usage, profiles, plans, rates) -> DataFrame:
       technology, cc1, cc2 given), then the latest start date, then the
       lowest amount.
 
-    Every usage row is returned. Without a price, ``reason`` is ``null_pid``,
-    ``null_time`` or ``no_applicable_rate``. All candidates of
-    a row are ranked by one ``min`` over a preference struct, grouped on a
-    per-row id, so no window spans more than one usage row.
+    Every usage row is returned once, and repeated profile, plan and rate rows change
+    nothing. What stays without a rate has a ``reason``: ``no_sim``, ``no_plan`` or
+    ``no_rate``. An event without a time has no plan.
     """
-    complete = F.col("pid").isNotNull() & F.col("evt_dttm").isNotNull()
-    u = usage.where(complete).withColumn("_row", F.monotonically_increasing_id())
-    p = profiles.where(F.col("sim").isNotNull()).select(
-        F.col("profile").alias("_p_pid"), "sim", F.col("start_ts").alias("_p_start"), F.col("end_ts").alias("_p_end")
-    )
-    h = plans.where(F.col("eff_dttm").isNotNull()).select(
-        F.col("asset_id").alias("_h_sim"), "bundle_id", "eff_dttm", "x_dttm", F.col("upd_dttm").alias("_h_upd")
-    )
-    r = (
-        rates.select(
-            F.col("bundle_id").alias("_r_bundle"),
-            F.col("cc1").alias("_r_cc1"),
-            F.col("cc2").alias("_r_cc2"),
-            tech_norm(F.col("tech_cd")).alias("_r_tech"),
-            F.col("beg_dttm").alias("_r_beg"),
-            F.col("end_dttm").alias("_r_end"),
-            "rt_amt",
-            "curr_cd",
-            F.col("prio_nbr").alias("_r_prio"),
-        )
-    )
-    chain = p.join(h, p.sim == h._h_sim).join(r, F.col("bundle_id") == F.col("_r_bundle"))
-    evt = F.col("evt_dttm")
-    day = event_date(evt)
-    applies = (
-        (evt >= F.col("eff_dttm"))
-        & (F.col("x_dttm").isNull() | (evt < F.col("x_dttm")))
-        & (F.col("_r_tech").isNull() | (F.col("_r_tech") == tech_norm(F.col("tech"))))
-        & (F.col("_r_cc1").isNull() | (F.col("_r_cc1") == F.col("cc1")))
-        & (F.col("_r_cc2").isNull() | (F.col("_r_cc2") == F.col("cc2")))
-        & (F.col("_r_beg").isNull() | (day >= F.col("_r_beg")))
-        & (F.col("_r_end").isNull() | (day <= F.col("_r_end")))
+    chosen = written_once(_chosen_segments(profiles, plans), "chosen-segments")
+    specific = F.col("tech_cd").isNotNull().cast("int") + F.col("cc1").isNotNull().cast("int") + F.col("cc2").isNotNull().cast("int")
+    order = [F.col("prio_nbr").isNull(), F.col("prio_nbr"), -specific, F.col("beg_dttm").isNull(), -F.datediff("beg_dttm", F.lit("1970-01-01")), F.col("rt_amt").isNull(), F.col("rt_amt"), F.col("curr_cd")]
+    ranked = F.struct(*(x.alias(f"by{k}") for k, x in enumerate(order)), "prio_nbr", "rt_amt", "curr_cd", tech_norm(F.col("tech_cd")).alias("tech"), "cc1", "cc2", "beg_dttm", "end_dttm")
+    cards = rates.select("bundle_id", ranked.alias("rate")).distinct().groupBy(F.col("bundle_id").alias("_r_bundle")).agg(F.sort_array(F.collect_list("rate")).alias("_rates"))
+    day, tech = event_date(F.col("evt_dttm")), tech_norm(F.col("tech"))
+
+    def applies(rate: Column) -> Column:
+        same = lambda name, value: rate[name].isNull() | F.coalesce(rate[name] == value, F.lit(False))
+        return same("tech", tech) & same("cc1", F.col("cc1")) & same("cc2", F.col("cc2")) & (rate["beg_dttm"].isNull() | (day >= rate["beg_dttm"])) & (rate["end_dttm"].isNull() | (day <= rate["end_dttm"]))
+
+    found = _in_segment(usage, chosen, "left").join(cards, F.col("bundle_id") == F.col("_r_bundle"), "left")
+    priced = found.withColumn("_rate", F.get(F.filter("_rates", applies), F.lit(0)))
+    reason = F.when(F.col("sim").isNull(), "no_sim").when(F.col("bundle_id").isNull(), "no_plan").when(F.col("_rate").isNull(), "no_rate")
+    return priced.select(*USAGE_OUT, "sim", "bundle_id", "_rate.prio_nbr", "_rate.rt_amt", "_rate.curr_cd", reason.alias("reason"), (F.col("mb") * F.col("_rate.rt_amt")).alias("cost"))
+
+
+def invoice_sessions(usage: DataFrame, profiles: DataFrame, plans: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every usage session once, with its price and status: billed, or the first reason why not."""
+    priced = priority_rated_usage(repaired_usage(deduplicate(usage), profiles), profiles, plans, rates)
+    amount = F.col("cost").isNotNull() & ~F.isnan("cost")
+    return priced.withColumn("status", F.coalesce("reason", F.when(amount, "billed").otherwise("no_amount"))).drop("reason")
+
+
+def invoice_lines(sessions: DataFrame) -> DataFrame:
+    """Sessions, MB and amount per month, SIM, bundle, currency and status."""
+    keys = [month_start(F.col("evt_dttm")).alias("month"), "sim", "bundle_id", "curr_cd", "status"]
+    return sessions.groupBy(*keys).agg(
+        F.count("*").alias("n_sessions"), clean_sum(F.col("mb")).alias("total_mb"), nan_sum(F.when(F.col("status") == "billed", F.col("cost"))).alias("amount")
     )
-    joined = u.join(chain, (u.pid == chain._p_pid) & applies, "left")
-    covered = (F.col("_p_start") <= evt) & (F.col("_p_end").isNull() | (evt <= F.col("_p_end")))
-    specific = (
-        F.col("_r_tech").isNotNull().cast("int") + F.col("_r_cc1").isNotNull().cast("int") + F.col("_r_cc2").isNotNull().cast("int")
-    )
-    pref = F.struct(
-        (~F.coalesce(covered, F.lit(False))).alias("a"),
-        (-F.coalesce(_micros(F.col("_p_start")), F.lit(-(2**62)))).alias("b"),
-        F.col("sim").alias("c"),
-        (-_micros(F.col("eff_dttm"))).alias("d"),
-        F.col("_h_upd").isNull().alias("e"),
-        (-_micros(F.col("_h_upd"))).alias("f"),
-        F.col("bundle_id").alias("g"),
-        F.col("_r_prio").isNull().alias("h"),
-        F.col("_r_prio").alias("i"),
-        (-specific).alias("j"),
-        F.col("_r_beg").isNull().alias("k"),
-        (-F.datediff(F.col("_r_beg"), F.lit("1970-01-01"))).alias("l"),
-        F.col("rt_amt").isNull().alias("m"),
-        F.col("rt_amt").alias("n"),
-        F.col("curr_cd").alias("o"),
-        F.struct(*USAGE_OUT, "sim", "bundle_id", F.col("_r_prio").alias("prio_nbr"), "rt_amt", "curr_cd", F.when(F.col("_p_pid").isNull(), "no_applicable_rate").alias("reason")).alias("out"),
+
+
+def spend_limit_alerts(rated: DataFrame, limit: float = 50) -> DataFrame:
+    """When each SIM's spending within a month and currency first exceeds the limit.
+
+    crossed_at is that moment, spend_then the sum up to and including it, and
+    month_spend the whole month's sum. Hours are summed first, and instants only
+    within their hour, so that no task gets all usage of a busy SIM.
+    """
+    group = ["sim", "month", "curr_cd"]
+    moments = (
+        rated.where(F.col("cost").isNotNull() & ~F.isnan("cost"))
+        .groupBy("sim", month_start(F.col("evt_dttm")).alias("month"), "curr_cd", hour_start(F.col("evt_dttm")).alias("hour"), "evt_dttm")
+        .agg(F.sum("cost").alias("cost"))
     )
-    best = joined.groupBy("_row").agg(F.min(pref).alias("_best")).select("_best.out.*")
-    unusable = usage.where(~complete).select(*USAGE_OUT, F.when(F.col("pid").isNull(), "null_pid").otherwise("null_time").alias("reason"))
-    return best.unionByName(unusable, allowMissingColumns=True).withColumn("cost", F.col("mb") * F.col("rt_amt"))
+    within = Window.partitionBy(*group, "hour").orderBy("evt_dttm")
+    running = moments.withColumn("_so_far", F.sum("cost").over(within))
+    peaks = running.groupBy(*group, "hour").agg(F.sum("cost").alias("_sum"), F.max("_so_far").alias("_peak"))
+    hours = Window.partitionBy(*group).orderBy("hour")
+    before = F.coalesce(F.sum("_sum").over(hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    crossed = peaks.withColumn("_before", before).withColumn("_all", F.sum("_sum").over(Window.partitionBy(*group))).where(F.col("_before") + F.col("_peak") > limit)
+    first = crossed.groupBy(*group).agg(F.min(F.struct("hour", "_before", "_all")).alias("_first")).select(*(F.col(x).alias(f"_{x}") for x in group), "_first.*")
+    same = (F.col("sim") == F.col("_sim")) & (F.col("month") == F.col("_month")) & F.col("curr_cd").eqNullSafe(F.col("_curr_cd"))
+    at = running.join(first.withColumnRenamed("hour", "_hour"), same & (F.col("hour") == F.col("_hour"))).where(F.col("_before") + F.col("_so_far") > limit)
+    best = at.groupBy(*group).agg(F.min(F.struct("evt_dttm", (F.col("_before") + F.col("_so_far")).alias("spend"), "_all")).alias("_at"))
+    return best.select(*group, F.col("_at.evt_dttm").alias("crossed_at"), F.col("_at.spend").alias("spend_then"), F.col("_at._all").alias("month_spend"))
 
 
 __all__ = [
@@ -404,6 +417,8 @@ __all__ = [
     "cost_by_sim",
     "dedup_total_cost",
     "expired_rate_charges",
+    "invoice_lines",
+    "invoice_sessions",
     "monthly_cost_by_currency",
     "pricing_chain",
     "priority_rated_usage",
@@ -413,6 +428,7 @@ __all__ = [
     "rated_usage",
     "repaired_usage",
     "sid_profile_mismatch",
+    "spend_limit_alerts",
     "total_cost",
     "unrated_usage",
     "usage_outside_installation",

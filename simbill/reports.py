@@ -10,11 +10,12 @@ working area (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simbill.operators import audits, conform, duplicates, graph, lines, models, plan_history, quantiles, rating, segments, sketches, stays, usage
+from simbill.operators import audits, conform, duplicates, graph, lines, models, plan_history, pseudonyms, quantiles, rating, segments, sketches, stays, usage
 from simbill.functions import clean_sum, tech_norm
 from simbill.plans import loads
 from simbill.schemas import ALL_FEEDS, LATE_USAGE, PLAN_HISTORY, PLAN_UPDATES, PROFILES, RATE_CARD, USAGE
@@ -312,6 +313,45 @@ def priority_rated_cost(spark, landing):
     return rating.priority_rated_usage(usage_rows(spark, landing), *_dims(spark, landing))
 
 
+def monthly_invoice_run(spark, landing):
+    """Store the invoice lines of every month, and the sessions left unbilled with the reason; returns the lines."""
+    store = _store(spark, "monthly_invoice_run")
+    store.write("sessions", rating.invoice_sessions(usage_rows(spark, landing), *_dims(spark, landing)))
+    sessions = store.read("sessions")
+    bill = [store.stage("invoice_lines", rating.invoice_lines(sessions)), store.stage("unbilled_sessions", sessions.where(F.col("status") != "billed"))]
+    store.commit(bill)
+    return store.read("invoice_lines")
+
+
+def spend_limit_alerts(spark, landing, spend_limit: float = 50):
+    return rating.spend_limit_alerts(_rated(spark, landing), spend_limit)
+
+
+def silent_sim_risk(spark, landing):
+    """Store each active SIM's risk to fall silent, and how accurate the risks were; returns the risks."""
+    store = _store(spark, "silent_sim_risk")
+    store.write("silence_risk", models.silence_risk(usage_rows(spark, landing, present=("sid", "evt_dttm"))))
+    risks = store.read("silence_risk")
+    store.write("silence_accuracy", models.silence_accuracy(risks))
+    return risks.drop("base_risk")
+
+
+def shareable_usage_export(spark, landing, key: bytes | None = None):
+    """Store usage, profiles and plans with pseudonyms for SIMs and profiles; returns the exported usage.
+
+    Exports made with the same key fit together. Without one a random key is used and forgotten.
+    """
+    key, store = key or token_bytes(32), _store(spark, "shareable_usage_export")
+    hidden = lambda name, kind: pseudonyms.pseudonym(F.col(name), kind, key).alias(name)
+    tables = {
+        USAGE: usage_rows(spark, landing).withColumns({"sid": hidden("sid", "sim"), "pid": hidden("pid", "profile")}),
+        PROFILES: profile_rows(spark, landing).drop("upd_dttm").withColumns({"sim": hidden("sim", "sim"), "profile": hidden("profile", "profile")}),
+        PLAN_HISTORY: plan_rows(spark, landing).drop("crtd_dttm").withColumns({"asset_id": hidden("asset_id", "sim")}),
+    }
+    store.commit([store.stage(name, rows) for name, rows in tables.items()])
+    return store.read(USAGE)
+
+
 def sid_profile_mismatch(spark, landing):
     return rating.sid_profile_mismatch(usage_rows(spark, landing, present=("pid",)), profile_rows(spark, landing))
 

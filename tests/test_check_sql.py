@@ -57,6 +57,7 @@ JOBS = {
     "profile_overlaps": reports.profile_overlaps,
     "plan_gaps": reports.plan_gaps,
     "merged_plan_intervals": reports.merged_plan_intervals,
+    "spend_limit_alerts": reports.spend_limit_alerts,
     "publish_reports": reports.publish_reports,
     "rebill_after_corrections": reports.rebill_after_corrections,
     "repair_usage_profiles": reports.repair_usage_profiles,
