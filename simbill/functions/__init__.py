@@ -23,7 +23,7 @@ from simbill.functions.time import (
     ns_to_timestamp,
     to_timestamp_ntz,
 )
-from simbill.functions.sums import clean_sum, count_if, nan_sum
+from simbill.functions.sums import clean_sum, count_if, n_distinct, nan_sum
 
 __all__ = [
     "epoch_ntz",
@@ -35,6 +35,7 @@ __all__ = [
     "hour_start",
     "is_tech",
     "mb_key",
+    "n_distinct",
     "month_start",
     "nan_sum",
     "ns_to_date",

@@ -25,3 +25,12 @@ def clean_sum(col: Column) -> Column:
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true, as a long that is 0 (never NULL) for no rows."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def n_distinct(col: Column) -> Column:
+    """Distinct non-NULL values, for groups that have few of them.
+
+    The values are gathered in a set. Unlike two distinct counts in one aggregate,
+    which copy every row, this lets Spark sum up before the shuffle.
+    """
+    return F.size(F.collect_set(col)).cast("long")

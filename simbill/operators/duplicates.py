@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from simbill.functions import clean_sum, dedup_key_columns, mb_key
+from simbill.functions import clean_sum, dedup_key_columns, mb_key, n_distinct
 
 KEY = ("sid", "evt_dttm", "mb")
 
@@ -44,7 +44,7 @@ def duplicate_summary(usage: DataFrame) -> DataFrame:
 
 def _null_as_value_distinct(col: str) -> Column:
     """Distinct values of ``col`` with NULL counted as one more value."""
-    return F.countDistinct(col) + F.max(F.when(F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0)))
+    return n_distinct(F.col(col)) + F.max(F.when(F.col(col).isNull(), F.lit(1)).otherwise(F.lit(0)))
 
 
 def duplicate_conflicts(usage: DataFrame) -> DataFrame:

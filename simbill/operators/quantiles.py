@@ -4,12 +4,10 @@ Exact nearest-rank percentiles need each value's rank within its group. A
 window ranked per group would sort a whole group in one task, and Spark's
 ``percentile`` aggregate keeps every distinct value of a group in one buffer;
 a technology can hold a fifth of all usage, so neither scales. Instead the
-values are range-partitioned and sorted on (group, value) across all tasks;
-each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper 31 bits, row
-number in the lower 33), and a small table of per-(partition, group) counts
-gives each partition's offset within the group. Only rows whose global rank
-is a wanted rank survive.
+values are counted and the counts range-partitioned on (group, value) across all
+tasks. Running sums within each range, and a small table of per-(range, group)
+sums for where a range starts, give the ranks of each value. Only values that hold
+a wanted rank survive.
 """
 
 from __future__ import annotations
@@ -22,9 +20,6 @@ from pyspark.sql import functions as F
 from simbill.session import ensure_checkpoint_dir
 
 
-_ROW_BITS = 33
-
-
 def _name(p: float) -> str:
     return f"p{round(p * 100):02d}"
 
@@ -38,24 +33,15 @@ def exact_percentiles(
     NULL and NaN values are skipped.
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-    spread = vals.repartitionByRange(partitions, "_g", "_v") if partitions else vals.repartitionByRange("_g", "_v")
-    placed = spread.sortWithinPartitions("_g", "_v").select(
-        "_g", "_v", F.monotonically_increasing_id().alias("_id")
-    ).select(
-        "_g",
-        "_v",
-        F.shiftright(F.col("_id"), _ROW_BITS).alias("_part"),
-        F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_row"),
-    )
-    # Ranks are read twice (counted per partition, then picked), so the sorted
-    # and numbered values are written once to the checkpoint folder: both reads
-    # see the same partitioning, and the sort is never repeated.
+    counted = vals.groupBy("_g", "_v").agg(F.count("*").alias("_n"))  # a value that many rows share is one row from here on
+    spread = counted.repartitionByRange(partitions, "_g", "_v") if partitions else counted.repartitionByRange("_g", "_v")
+    # Read twice, so written once: both reads see the same ranges.
     ensure_checkpoint_dir(df.sparkSession)
-    placed = placed.checkpoint()
-    runs = placed.groupBy("_part", "_g").agg(F.count("*").alias("_c"), F.min("_row").alias("_first"), F.max("_v").alias("_max"))
+    placed = spread.withColumn("_part", F.spark_partition_id()).checkpoint()
+    runs = placed.groupBy("_part", "_g").agg(F.sum("_n").alias("_c"), F.max("_v").alias("_max"))
     before = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(
-        "_part", "_g", "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset")
+        "_part", "_g", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset")
     )
     totals = runs.groupBy("_g").agg(F.sum("_c").alias("n_values"), F.max("_max").alias("max_value"))
     wanted = totals.select(
@@ -69,11 +55,12 @@ def exact_percentiles(
     # (group, percentile); adaptive execution broadcasts them from their
     # measured size, so no extra pass is spent counting them first.
     off = offsets.withColumnRenamed("_g", "_og").withColumnRenamed("_part", "_op")
-    ranked = placed.join(off, (placed._part == off._op) & placed._g.eqNullSafe(off._og)).select(
-        "_g", "_v", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("_rank")
+    upto = F.sum("_n").over(Window.partitionBy("_part", "_g").orderBy("_v"))
+    ranked = placed.withColumn("_upto", upto).join(off, (F.col("_part") == off._op) & F.col("_g").eqNullSafe(off._og)).select(
+        "_g", "_v", (F.col("_offset") + F.col("_upto")).alias("_last"), F.col("_n")
     )
     want = wanted.withColumnRenamed("_g", "_wg").withColumnRenamed("_rank", "_wrank")
-    hits = ranked.join(want, ranked._g.eqNullSafe(want._wg) & (ranked._rank == want._wrank))
+    hits = ranked.join(want, ranked._g.eqNullSafe(want._wg) & (want._wrank <= ranked._last) & (want._wrank > ranked._last - ranked._n))
     picked = hits.groupBy("_g").pivot("_p", [_name(p) for p in probs]).agg(F.first("_v"))
     picked = picked.withColumnRenamed("_g", "_pg")
     out = totals.join(picked, totals._g.eqNullSafe(picked._pg)).drop("_pg")

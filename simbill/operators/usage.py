@@ -19,6 +19,7 @@ from simbill.functions import (
     hour_start,
     is_tech,
     month_start,
+    n_distinct,
     nan_sum,
     tech_norm,
 )
@@ -161,9 +162,9 @@ def sim_activity_summary(usage: DataFrame) -> DataFrame:
             F.min("evt_dttm").alias("first_event"),
             F.max("evt_dttm").alias("last_event"),
             F.count("*").alias("n_events"),
-            F.countDistinct(day).alias("active_days"),
+            n_distinct(day).alias("active_days"),
             clean_sum(F.col("mb")).alias("total_mb"),
-            F.countDistinct("pid").alias("n_profiles"),
+            n_distinct(F.col("pid")).alias("n_profiles"),
         )
     )
 

@@ -178,32 +178,25 @@ def hourly_sim_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def changes_sink(store: TableStore, table: str):
-    """Append each update-mode batch of changed groups, tagged with its batch id."""
+def hourly_sums_sink(store: TableStore, table: str):
+    """Append each batch's own totals; no state is kept between batches."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        def write():
-            kind = "append" if store.exists(table) else "replace"
-            store.write(table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), kind=kind, batch=f"batch-{batch_id}")
-
-        _once(store, table, batch_id, write)
+        _once(store, table, batch_id, lambda: store.write(table, hourly_sim_totals(conform.usage_rows(batch)), kind="append", batch=f"batch-{batch_id}"))
 
     return sink
 
 
-def heavy_windows(changes: DataFrame, threshold_mb: float) -> DataFrame:
-    """Latest totals per (SIM, hour) from the change log, above the threshold."""
-    latest = changes.groupBy("sid", "window_start").agg(
-        F.max(F.struct("batch_id", "window_mb", "n_events")).alias("_l")
-    )
-    return latest.select("sid", "window_start", "_l.window_mb", "_l.n_events").where(F.col("window_mb") > F.lit(threshold_mb))
+def heavy_windows(sums: DataFrame, threshold_mb: float) -> DataFrame:
+    """Totals per (SIM, hour) over all batches, above the threshold."""
+    totals = sums.groupBy("sid", "window_start").agg(F.sum("window_mb").alias("window_mb"), F.sum("n_events").alias("n_events"))
+    return totals.where(F.col("window_mb") > F.lit(threshold_mb))
 
 
 def stream_hourly_heavy_sims(
     spark: SparkSession, landing: str, store: TableStore, checkpoint: str, threshold_mb: float = 500.0
 ) -> DataFrame:
-    rows = conform.usage_rows(usage_file_stream(spark, landing))
-    _run(hourly_sim_totals(rows), changes_sink(store, "sim_hour_totals"), checkpoint, mode="update")
+    _run(usage_file_stream(spark, landing), hourly_sums_sink(store, "sim_hour_totals"), checkpoint)
     return heavy_windows(store.read("sim_hour_totals"), threshold_mb)
 
 
