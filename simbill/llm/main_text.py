@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -59,6 +60,21 @@ def tree(page: str) -> tuple[Node, list[Node]]:
     """The page's body and all its nodes in page order; open tags are closed as browsers do."""
     root = here = Node("body", None, False)
     nodes, at, end = [root], 0, len(page)
+    # How many elements of each tag are open: in all, and since each open element of BOUNDS.
+    opened, near = Counter(), [Counter()]
+
+    def leave(top: Node) -> Node:
+        """Close all open elements below ``top``."""
+        node = here
+        while node is not top:
+            opened[node.tag] -= 1
+            if node.tag in BOUNDS:
+                near.pop()
+            else:
+                near[-1][node.tag] -= 1
+            node = node.parent
+        return top
+
     while at < end:
         m = TOKEN.search(page, at)
         text = page[at : m.start() if m else end]
@@ -71,23 +87,25 @@ def tree(page: str) -> tuple[Node, list[Node]]:
         if not tag or tag in ("html", "body"):
             continue
         if m[1]:
-            above = here
-            while above is not root and above.tag != tag:
-                above = above.parent
-            here = above.parent if above is not root else here
+            if opened[tag]:
+                above = here
+                while above.tag != tag:
+                    above = above.parent
+                here = leave(above.parent)
             continue
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else end
             continue
         if tag not in INLINE:  # a block ends an open paragraph, and an open item of its own kind
-            ends, above = ENDS.get(tag, set()), here
-            while above is not root and above.tag not in BOUNDS:
-                if above.tag == "p" or above.tag in ends:
-                    here = above.parent
-                above = above.parent
+            ends = {"p", *ENDS.get(tag, ())}
+            while any(near[-1][x] for x in ends):
+                above = here
+                while above.tag not in ends:
+                    above = above.parent
+                here = leave(above.parent)
         names = [w for g in NAMES.findall(m[3]) for w in "".join(g).lower().split()] if m[3] else []
-        page_header = tag == "header" and not _inside(here, ("article", "main"))
+        page_header = tag == "header" and not (opened["article"] or opened["main"])
         node = Node(tag, here, here.skip or tag in ASIDE or page_header)
         node.marked = any(not MARKED.isdisjoint(re.split(r"[^a-z]+", x)) for x in names)
         node.replies = node.marked and any(x.startswith(REPLIES) for x in names)
@@ -95,15 +113,14 @@ def tree(page: str) -> tuple[Node, list[Node]]:
         nodes.append(node)
         if tag not in VOID and not m[3].endswith("/"):
             here = node
+            opened[tag] += 1
+            if tag in BOUNDS:
+                near.append(Counter())
+            else:
+                near[-1][tag] += 1
     return root, nodes
 
 
-def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node is not None and node.tag not in tags:
-        node = node.parent
-    return node is not None
-
-
 def _leave_out_marked(root: Node, nodes: list[Node]) -> None:
     """Skip replies, then other marked nodes, unless they hold all or most of the text outside links."""
     for replies in (True, False):

@@ -105,8 +105,9 @@ def secrets(text: Column, ratios: np.ndarray | None) -> Column:
     """Struct of n_assign, n_access, n_hex, base and spans for each whole text.
 
     Spans read ``kind:start:end`` in code points, end exclusive, ordered by
-    start and kind. NULL counts as empty and has none. Without ``ratios`` only
-    the patterns are used.
+    start and kind. NULL counts as empty and has none. Texts of any length are read
+    whole, and rows that repeat get equal results. Without ``ratios`` only the
+    patterns are used.
     """
 
     @F.arrow_udf(RESULT)

@@ -28,6 +28,8 @@ EMPTY_FRAME = "\x50\x2a\x4d\x18\0\0\0\0"
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 500, 1 << 16, 1 << 16
 #: Payload bytes after which the reader hands on what it has.
 FLUSH_BYTES = 8 << 20
+#: Bytes in a part of an archive, about, and parts in an archive, so that a reader can hold one.
+PART_BYTES, ARCHIVE_PARTS = 2 << 20, 32
 NEEDED = (b"warc-type", b"warc-record-id", b"warc-date", b"content-length")
 
 READ_SCHEMA = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary, problem string"
@@ -61,8 +63,10 @@ def _record(page_id: int | None, url: str | None, payload: bytes, sha1: str, ref
     return "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, least_payload: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write every page (page_id, url, html) as a record of an archive below ``path``, one archive per task.
+def write_archives(pages: DataFrame, path: str, least_payload: int = 0, date: str = "2024-01-01T00:00:00Z", part_bytes: int = PART_BYTES) -> None:
+    """Write every page (page_id, url, html) as a record of the archives below ``path``.
+
+    An archive has ARCHIVE_PARTS parts of about ``part_bytes`` compressed bytes at most.
 
     Of equal payloads of at least ``least_payload`` bytes the one with the
     largest page_id is a response and the others are revisits of it. NULL html
@@ -78,22 +82,26 @@ def write_archives(pages: DataFrame, path: str, least_payload: int = 0, date: st
     dictionary = train_dictionary(pages)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = lambda x: pa.RecordBatch.from_arrays([pa.array(x, pa.binary())], ["frame"])
-        yield packed([DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary])
+        packed = lambda *x: pa.RecordBatch.from_arrays([pa.array(x, pa.binary())], ["frame"])
+        first = DICTIONARY_MAGIC + len(dictionary).to_bytes(4, "little") + dictionary
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+        out, size, parts = [first], 0, 0
         for batch in batches:
             ids, urls, refers = (batch.column(k).to_pylist() for k in (0, 1, 3))
-            out, size = [], 0
             for k, html in enumerate(batch.column(2)):
                 payload = html.as_py().encode()
                 out.append(packer.compress(_record(ids[k], urls[k], payload, digest(payload), refers[k], date)))
                 size += len(out[-1])
-                if size > FLUSH_BYTES:
-                    yield packed(out)
-                    out, size = [], 0
-            yield packed(out)
+                if size >= part_bytes:
+                    yield packed(b"".join(out))
+                    parts += 1
+                    out, size = [first] if parts % ARCHIVE_PARTS == 0 else [], 0
+        if out:
+            yield packed(b"".join(out))
 
-    marked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 0).text(path)
+    # Spark begins another archive after so many parts, just where the dictionary comes again.
+    lines = marked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value"))
+    lines.write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", ARCHIVE_PARTS).text(path)
 
 
 def records(archive: bytes) -> Iterator[bytes]:
@@ -138,6 +146,14 @@ def parsed(record: bytes) -> dict:
     return out | {"problem": "wrong payload digest" if named and named != out["payload_digest"] else "wrong payload length" if length and int(length[1]) != len(payload) else None}
 
 
+def _readable(archive: bytes) -> Iterator[dict]:
+    """The records of an archive; where it can't be read any further, one with the problem."""
+    try:
+        yield from map(parsed, records(archive))
+    except (ValueError, zstandard.ZstdError) as err:
+        yield parsed(b"") | {"problem": f"broken archive: {err}"}
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of all archives below ``path``, validated; revisits have no payload of their own."""
     import_schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("problem", pa.string())])
@@ -146,9 +162,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column(0):
                 out, size = [], 0
-                for record in records(archive.as_py()):
-                    out.append(parsed(record))
-                    size += len(record)
+                for record in _readable(archive.as_py()):
+                    out.append(record)
+                    size += len(record["payload"] or b"")
                     if size > FLUSH_BYTES:
                         yield pa.RecordBatch.from_pylist(out, import_schema)
                         out, size = [], 0
