@@ -53,21 +53,10 @@ class Counts(NamedTuple):
     pairs: DataFrame
 
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return words.mix(words.mix(first) + second)
-
-
 def _tokens(column: pa.Array) -> Iterator[words.Words]:
     return (run.with_ends() for run in words.runs(column))
 
 
-def _before(run: words.Words) -> np.ndarray:
-    """The predecessor of each token; END before the first of a text."""
-    before = np.roll(run.hashes, 1)
-    before[np.flatnonzero(np.r_[True, run.row[1:] != run.row[:-1]])] = words.END
-    return before
-
-
 def _word_counts(rows: DataFrame) -> DataFrame:
     """``n`` of each word ``hash`` in rows of (text, apart), and how many of them are in texts apart."""
 
@@ -88,10 +77,10 @@ def _pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(_before(run), run.hashes) for run in _tokens(batch.column(0))]
+            parts = [(run.before, run.hashes) for run in _tokens(batch.column(0))]
             if parts:
                 first, second = (np.concatenate(x) for x in zip(*parts))
-                found, at, n = np.unique(pair_hash(first, second), return_index=True, return_counts=True)
+                found, at, n = np.unique(words.pair_hash(first, second), return_index=True, return_counts=True)
                 first, second = first[at], second[at]
                 both = words.lookup(frequent, first)[1] & words.lookup(frequent, second)[1]
                 yield pa.RecordBatch.from_arrays(
@@ -177,14 +166,14 @@ def scored(documents: DataFrame, model: Model, counts: Counts) -> DataFrame:
         for batch in batches:
             for run in _tokens(batch.column(2)):
                 ids, keys = (batch.column(k).slice(run.first, run.last - run.first) for k in (0, 1))
-                before = _before(run)
+                before = run.before
                 (at, known), (before_at, before_known) = words.lookup(model.frequent, run.hashes), words.lookup(model.frequent, before)
                 c, b = (np.where(there, model.counts[x] if len(model.counts) else 0, 0) for x, there in ((at, known), (before_at, before_known)))
                 kind = np.where(before_known, np.log2(tokens / np.maximum(b, 1)), FREQUENT + 1).astype(np.int8)
                 weight = model.weights[kind]
                 alone = weight[:, 1] * c / tokens + weight[:, 2] / (model.distinct + 1)
                 gain = weight[:, 0] / np.maximum(b, 1) / alone
-                pair = pair_hash(before, run.hashes)
+                pair = words.pair_hash(before, run.hashes)
                 where, kept = words.lookup(model.pairs, pair)
                 score = np.log10(alone) + np.log10(1 + np.where(kept, gain * (model.pair_counts[where] if len(model.pairs) else 0), 0))
                 sums = [words.totals(np.where(known, x, 0), run) for x in (1.0, np.log10((c + 1) / size), score)]

@@ -1,22 +1,24 @@
-"""Toxicity scores from two class-conditional models of single words.
+"""Toxicity scores from class-conditional Kneser-Ney models of word pairs.
 
 One model is learned from toxic documents, one from ordinary ones. Each gives a
-word the discounted share of its class's documents that contain it; the
-discounted mass backs off to the word's stem (its leading bytes), and the stem's
-to a share that is the same in both classes. The order of words plays no part. A text's score compares its log-likelihoods
-under the two models, each divided by the number of words.
-
-A ratio that rests on few documents is drawn towards zero by twice its standard
-error, so that long harmless texts don't add up chance differences.
+word its discounted share among the words that follow its predecessor. The
+discounted mass backs off to the share of predecessors that the word has in the
+class, and from there to the share it has in both classes together, so that rare
+expressions look alike in both. A text's score compares its log-likelihoods under
+the two models, each divided by the number of words.
+
+Only expressions that tell the classes apart count: a word pair, else the word
+alone, whose numbers of toxic and ordinary documents differ by more than chance
+brings about among as many expressions. All others are as likely in both models,
+so that long harmless texts don't add up chance differences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,32 +28,31 @@ from simbill.llm.storage import stored
 
 #: Labelled documents of each class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 6_000
-STEM_BYTES = 4
-#: Words in fewer documents than this are judged by their stem.
-LEAST_DOCUMENTS = 3
 DISCOUNT = 0.9
+#: Expressions in fewer documents than this are left to the shared counts.
+LEAST_DOCUMENTS = 3
+CLASSES = ("ordinary", "toxic")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios (toxic to ordinary) of words and stems, and the scale of the final score."""
+    """Log-likelihood ratios (toxic to ordinary) of telling words and word pairs by sorted hashes, and the scale of the final score."""
 
     words: np.ndarray
     word_ratios: np.ndarray
-    stems: np.ndarray
-    stem_ratios: np.ndarray
-    threshold: float
-    slope: float
+    pairs: np.ndarray
+    pair_ratios: np.ndarray
+    threshold: float = 0.0
+    slope: float = 1.0
 
     def ratios(self, column: pa.Array) -> np.ndarray:
         """Mean log-likelihood ratio per word of each text; 0 without words."""
         out = [np.zeros(0)]
-        for run in words.runs(column, STEM_BYTES, bare=True):
-            at, known = words.lookup(self.words, run.hashes)
-            value = np.zeros(len(at))
-            value[known] = self.word_ratios[at[known]]
-            at, stem_known = words.lookup(self.stems, run.stems[~known])
-            value[~known] = np.where(stem_known, self.stem_ratios[at] if len(self.stems) else 0.0, 0.0)
+        for run in words.runs(column, bare=True):
+            value = np.zeros(len(run.hashes))
+            for keys, ratios, wanted in ((self.words, self.word_ratios, run.hashes), (self.pairs, self.pair_ratios, words.pair_hash(run.before, run.hashes))):
+                at, known = words.lookup(keys, wanted)
+                value[known] = ratios[at[known]]
             out.append(words.totals(value, run) / np.maximum(run.counts, 1))
         return np.concatenate(out)
 
@@ -59,13 +60,14 @@ class ToxicityModel:
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """Text and toxic mark of up to ``per_class`` documents of each class, chosen by a hash of the id.
 
-    Labels other than 0 and 1, and labels without a document, are left out.
+    Labels other than 0 and 1, labels without a document, and documents with
+    labels of both kinds are left out. Labels that repeat count once.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
     order = F.xxhash64("doc_id", F.lit(17))
     some = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(per_class) for k in (0, 1)]
     chosen = some[0].union(some[1])  # at most 2 * per_class rows, hence the broadcast
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen.drop("most")), "doc_id").select("doc_id", "text", "toxic")
 
 
 def fit(sample: DataFrame) -> ToxicityModel | None:
@@ -78,54 +80,68 @@ def fit(sample: DataFrame) -> ToxicityModel | None:
     if any(not sizes.get((k, apart)) for k in (0, 1) for apart in (False, True)):
         return None
     seen = (
-        sample.where(~F.col("apart")).select("text", "toxic").mapInArrow(_document_words, "word bigint, stem bigint, toxic int")
-        .groupBy("word", "stem").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .where(F.col("ordinary") + F.col("toxic") >= F.when(F.col("word").isNull(), 1).otherwise(LEAST_DOCUMENTS))
-        .toPandas()
+        sample.where(~F.col("apart")).select("text", "toxic").mapInArrow(_expressions, "before bigint, word bigint, toxic int")
+        .groupBy("before", "word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
-    n = np.array([sizes[0, False], sizes[1, False]], float)
-    is_stem = seen.word.isna()
-    stems = seen[is_stem].assign(key=lambda x: x.stem.astype("int64").to_numpy().view("uint64")).sort_values("key")
-    stem_raw = _ratios(stems, n, np.zeros(len(stems)))
-    own = seen[~is_stem].assign(key=lambda x: x.word.astype("int64").to_numpy().view("uint64")).sort_values("key")
-    keys = stems.key.to_numpy()
-    at, _ = words.lookup(keys, own.stem.astype("int64").to_numpy().view("uint64"))
-    own_raw = _ratios(own, n, stem_raw[at] if len(keys) else np.zeros(len(own)))
-    model = ToxicityModel(own.key.to_numpy(), _drawn_in(own, own_raw), keys, _drawn_in(stems, stem_raw), 0.0, 1.0)
+    found = telling(stored(seen, "toxicity-expressions"), (sizes[0, False], sizes[1, False]))
+    found = found.select(F.col("before").isNull().alias("alone"), F.coalesce("before", F.lit(0)).alias("before"), "word", "ratio").toPandas()
+    alone, ratio = found.alone.to_numpy(bool), found.ratio.to_numpy(float)
+    before, word = (found[x].to_numpy(np.int64).view(np.uint64) for x in ("before", "word"))
+    keys = np.where(alone, word, words.pair_hash(before, word))
+    tables = []
+    for some in (alone, ~alone):
+        order = np.argsort(keys[some])
+        tables += [keys[some][order], ratio[some][order]]
+    model = ToxicityModel(*tables)
     apart = sample.where("apart").select("toxic", raw_score(model, F.col("text")).alias("raw")).toPandas()
     threshold, slope = _cut(apart.raw.to_numpy(), apart.toxic.to_numpy())
-    return ToxicityModel(model.words, model.word_ratios, model.stems, model.stem_ratios, threshold, slope)
+    return replace(model, threshold=threshold, slope=slope)
 
 
-def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word (with its stem) and each stem (word NULL) once per document."""
+def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word (before NULL) and each word with its predecessor once per document."""
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
-        for run in words.runs(batch.column(0), STEM_BYTES, bare=True):
-            for keys in (run.hashes, run.stems):
+        for run in words.runs(batch.column(0), bare=True):
+            for keys in (run.hashes, words.pair_hash(run.before, run.hashes)):
                 order = np.lexsort((keys, run.row))
-                row, key, stem = run.row[order], keys[order], run.stems[order]
+                row, key = run.row[order], keys[order]
                 new = np.ones(len(row), bool)
                 new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
-                key, stem = key[new].view("int64"), stem[new].view("int64")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key) if keys is run.hashes else pa.nulls(len(key), pa.int64()), pa.array(stem), pa.array(toxic[run.first + row[new]], pa.int32())],
-                    ["word", "stem", "toxic"],
-                )
+                at = order[new]
+                before = pa.nulls(len(at), pa.int64()) if keys is run.hashes else pa.array(run.before[at].view(np.int64))
+                yield pa.RecordBatch.from_arrays([before, pa.array(run.hashes[at].view(np.int64)), pa.array(toxic[run.first + run.row[at]], pa.int32())], ["before", "word", "toxic"])
 
 
-def _ratios(seen: pd.DataFrame, n: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-    """Log ratio of the discounted class shares, the discount spread as the backoff's ratio says."""
-    counts = seen[["ordinary", "toxic"]].to_numpy(float)
-    odds = np.exp(backoff)
-    spread = np.minimum(counts.sum(1), DISCOUNT) / n.mean()
-    shares = np.maximum(counts - DISCOUNT, 0) / n + np.stack([spread * 2 / (1 + odds), spread * 2 * odds / (1 + odds)], 1)
-    return np.log(shares[:, 1] / shares[:, 0])
+def telling(seen: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """``before``, ``word`` and log-likelihood ``ratio`` of the expressions that tell the classes apart.
 
-
-def _drawn_in(seen: pd.DataFrame, ratios: np.ndarray) -> np.ndarray:
-    error = np.sqrt((1 / (seen[["ordinary", "toxic"]].to_numpy(float) + 0.5)).sum(1))
-    return np.sign(ratios) * np.maximum(0, np.abs(ratios) - 2 * error)
+    ``seen`` has the numbers of ordinary and toxic documents of each word (before
+    NULL) and word pair, ``sizes`` those of all documents of the two classes.
+    """
+    pairs = seen.where("before is not null")
+    kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in CLASSES]
+    continued = pairs.groupBy("word").agg(*kinds, F.count("*").alias("shared"))
+    total = continued.agg(F.sum("shared").alias("shared"), *(f(F.col(f"{c}_kinds")).alias(f"{c}_{name}") for c in CLASSES for name, f in (("sum", F.sum), ("words", lambda n: F.count_if(n > 0))))).first()
+    share = {c: (F.greatest(F.col(f"{c}_kinds") - DISCOUNT, F.lit(0.0)) + F.col("shared") * (DISCOUNT * (total[f"{c}_words"] or 0) / (total.shared or 1))) / F.lit(float(total[f"{c}_sum"] or 1)) for c in CLASSES}
+    backoff = continued.select("word", *(share[c].alias(f"{c}_share") for c in CLASSES))
+    frequent = seen.where(F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS)
+    # Twice the logarithm of the number of comparisons: by chance, less than one expression passes.
+    chosen = stored(frequent.where(_difference(sizes) > 2 * float(np.log(max(frequent.count(), 2)))), "telling-expressions").join(backoff, "word")
+    ratio = lambda p: F.log(p["toxic"] / p["ordinary"]).alias("ratio")
+    alone = chosen.where("before is null").select("before", "word", ratio({c: F.col(f"{c}_share") for c in CLASSES}))
+    followed = pairs.groupBy(F.col("before").alias("context")).agg(*kinds, *(F.sum(c).alias(f"{c}_sum") for c in CLASSES))
+    own = {c: (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * F.col(f"{c}_share")) / F.col(f"{c}_sum") for c in CLASSES}
+    after = {c: F.when(F.col(f"{c}_sum") > 0, own[c]).otherwise(F.col(f"{c}_share")) for c in CLASSES}
+    return alone.union(chosen.join(followed, F.col("before") == F.col("context")).select("before", "word", ratio(after)))
+
+
+def _difference(sizes: tuple[int, int]) -> Column:
+    """Twice the log-likelihood ratio of separate shares of documents in the classes to a common one."""
+    n = [F.lit(float(x)) for x in sizes]
+    common = (F.col("ordinary") + F.col("toxic")) / (n[0] + n[1])
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    return 2 * sum(part(F.col(c), k * common) + part(k - F.col(c), k * (1 - common)) for c, k in zip(CLASSES, n))
 
 
 def _cut(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

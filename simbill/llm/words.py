@@ -64,14 +64,13 @@ class Words:
     """The words of rows ``first`` to ``last`` (exclusive) of a column, in text order.
 
     row: index of each word's row within this run, ascending. hashes: of the words.
-    stems: hashes of their leading bytes, if asked for. heads: their first two bytes as written.
+    heads: their first two bytes as written, if asked for.
     """
 
     first: int
     last: int
     row: np.ndarray
     hashes: np.ndarray
-    stems: np.ndarray | None = None
     heads: np.ndarray | None = None
 
     @property
@@ -79,6 +78,13 @@ class Words:
         """Number of words in each row."""
         return np.bincount(self.row, minlength=self.last - self.first)
 
+    @property
+    def before(self) -> np.ndarray:
+        """The predecessor of each word; END before the first of a text."""
+        before = np.roll(self.hashes, 1)
+        before[np.flatnonzero(np.r_[True, self.row[1:] != self.row[:-1]])[: len(before)]] = END
+        return before
+
     def with_ends(self) -> Words:
         """The same with one END after the last word of every row."""
         n = self.last - self.first
@@ -93,7 +99,7 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Rec
             yield batch.slice(at, rows)
 
 
-def runs(column: pa.Array, stem_bytes: int = 0, bare: bool = False) -> Iterator[Words]:
+def runs(column: pa.Array, bare: bool = False) -> Iterator[Words]:
     """The words of a string column, in runs of whole rows; NULL counts as empty.
 
     bare: leave ASCII punctuation at either end out of a word, unless it has nothing else.
@@ -105,12 +111,12 @@ def runs(column: pa.Array, stem_bytes: int = 0, bare: bool = False) -> Iterator[
     first = 0
     while first < len(raw):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
-        yield _words(data, offsets, first, last, stem_bytes, bare)
+        yield _words(data, offsets, first, last, bare)
         first = last
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, first: int, last: int, stem_bytes: int, bare: bool) -> Words:
-    rows, hashes, stems = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+def _words(data: np.ndarray, offsets: np.ndarray, first: int, last: int, bare: bool) -> Words:
+    rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     heads = [np.zeros((0, 2), np.uint8)]
     begin, stop = int(offsets[first]), int(offsets[last])
     while begin < stop:
@@ -136,13 +142,8 @@ def _words(data: np.ndarray, offsets: np.ndarray, first: int, last: int, stem_by
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_CODES[part] * up[: len(part)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
-        if stem_bytes:
-            stems.append(mix((sums[np.minimum(ends, starts + stem_bytes)] - sums[starts]) * down[starts]))
         begin = end
-    return Words(
-        first, last, np.concatenate(rows), np.concatenate(hashes),
-        np.concatenate(stems) if stem_bytes else None, np.concatenate(heads) if bare else None,
-    )
+    return Words(first, last, np.concatenate(rows), np.concatenate(hashes), np.concatenate(heads) if bare else None)
 
 
 def _trimmed(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +174,11 @@ def windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return words.row[:n][inside], mix(out[inside])
 
 
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of each word ``second`` after ``first``."""
+    return mix(mix(first) + second)
+
+
 def totals(values: np.ndarray, words: Words) -> np.ndarray:
     """Sum of one value per word over each row."""
     return np.bincount(words.row, values, words.last - words.first)
