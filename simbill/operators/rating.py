@@ -396,8 +396,9 @@ def spend_limit_alerts(rated: DataFrame, limit: float = 50) -> DataFrame:
         .agg(F.sum("cost").alias("cost"))
     )
     within = Window.partitionBy(*group, "hour").orderBy("evt_dttm")
-    running = moments.withColumn("_so_far", F.sum("cost").over(within))
-    peaks = running.groupBy(*group, "hour").agg(F.sum("cost").alias("_sum"), F.max("_so_far").alias("_peak"))
+    summed = moments.withColumn("_so_far", F.sum("cost").over(within)).withColumns({"_peak": F.max("_so_far").over(within), "_last": F.lead("evt_dttm").over(within).isNull()})
+    running = written_once(summed.drop("cost"), "running-spend")
+    peaks = running.where("_last").select(*group, "hour", F.col("_so_far").alias("_sum"), "_peak")
     hours = Window.partitionBy(*group).orderBy("hour")
     before = F.coalesce(F.sum("_sum").over(hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     crossed = peaks.withColumn("_before", before).withColumn("_all", F.sum("_sum").over(Window.partitionBy(*group))).where(F.col("_before") + F.col("_peak") > limit)

@@ -93,3 +93,12 @@ def test_export_keeps_all_but_the_ids(spark, sf0001):
     assert names[0] == names[4] and names[3] is None and len(set(names)) == 4
     assert not set(names[:3]) & {*made("profile", key), *made("sim", b"another")} and names == made("sim", key)
     assert key.decode() not in export._jdf.queryExecution().toString()
+
+
+def test_alerts_keep_running_sums_and_read_priced_usage_once(spark, tmp_path):
+    costs = [(0, 30.0), (10, -5.0), (20, 26.0), (20, 1.0), (30, -10.0), (90, 1.0)]  # passes 50 at minute 20, ends below it
+    rows = [("a", datetime(2025, 9, 1, minute // 60, minute % 60), "EUR", cost) for minute, cost in costs]
+    spark.createDataFrame(rows, "sim string, evt_dttm timestamp_ntz, curr_cd string, cost double").write.parquet(str(tmp_path / "rated"))
+    alerts = rating.spend_limit_alerts(spark.read.parquet(str(tmp_path / "rated")))
+    assert [(r.crossed_at, r.spend_then, r.month_spend) for r in alerts.collect()] == [(datetime(2025, 9, 1, 0, 20), 52.0, 43.0)]
+    assert not [f for f in alerts.inputFiles() if str(tmp_path) in f]
