@@ -45,3 +45,18 @@ def test_small_sets_that_are_alike_share_a_run(size):
                 a, b = ([x for x in union if x not in part] for part in (gone[:split], gone[split:]))
                 runs = [{tuple(s[i : i + k]) for k in near_copies.run_lengths(len(s)) for i in range(len(s) - k + 1)} for s in (a, b)]
                 assert runs[0] & runs[1]
+
+
+def test_pairs_that_are_unlike_the_leaders_of_a_long_list_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LIST_BLOCK", 32)
+    rng = random.Random(5)
+    number = lambda: rng.getrandbits(63)
+    nodes, pairs = [], []
+    for _ in range(60):
+        marks, sketch = number(), [number() for _ in range(64)]
+        pairs.append((number(), number()))
+        nodes += [(node, 500, marks, sorted([*sketch[:60], *(number() for _ in range(4))])) for node in pairs[-1]]
+    nodes = spark.createDataFrame(nodes, "node long, n_shingles long, marks long, sketch array<long>")
+    lists = nodes.selectExpr("7L as value", "struct(node, n_shingles, marks) as text", "cast(null as long) as df")
+    found = {(r.a, r.b) for r in near_copies.candidates(lists, nodes, 80).collect()}
+    assert found == {tuple(sorted(p)) for p in pairs}
