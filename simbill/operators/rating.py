@@ -290,7 +290,11 @@ def repaired_usage(usage: DataFrame, profiles: DataFrame) -> DataFrame:
     named = usage.join(known, usage.pid == known._known, "left")
     when = F.col("evt_dttm")
     held = (when >= F.col("segment_start")) & (F.col("segment_end").isNull() | (when < F.col("segment_end")))
-    found = named.join(written_once(installed, "installed-profiles"), F.col("_known").isNull() & (F.col("sid") == F.col("sim")) & held, "left")
+    # Rows that need no profile are dealt out by their time, so that no task gets all usage of a busy SIM.
+    unknown = F.col("_known").isNull()
+    places = written_once(installed.withColumn("_dealt", beginning()), "installed-profiles")
+    sought = (F.when(unknown, F.col("sid")) == F.col("sim")) & (F.coalesce(F.when(~unknown, when), beginning()) == F.col("_dealt"))
+    found = named.join(places, sought & held, "left")
     one = F.col("_first") == F.col("_last")
     status = F.when(F.col("_known").isNotNull(), "delivered").when(F.col("_first").isNull(), "unresolved").when(one, "recovered").otherwise("ambiguous")
     repaired = found.withColumns({"delivered_pid": F.col("pid"), "pid_status": status, "pid": F.when(one, F.col("_first")).otherwise(F.col("pid"))})

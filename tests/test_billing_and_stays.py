@@ -74,3 +74,21 @@ def test_retention_counts_sims_from_their_first_month_on(spark):
     rows = spark.createDataFrame([(s, None, at(t), mb, None) for s, t, mb in seen], USAGE)
     got = sorted((r.cohort_month.month, r.usage_month.month, *tuple(r)[2:]) for r in usage.cohort_retention(plans, rows).collect())
     assert got == [(9, 9, 2, 2, 1.0, 1.0), (9, 10, 2, 1, 0.5, 0.0)]
+
+
+def test_usage_of_a_busy_sim_with_known_profiles_is_spread(spark):
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    old = {x: spark.conf.get(x) for x in names}
+    usage_rows = spark.range(4000).select(
+        F.concat(F.lit("busy"), F.col("id") % 1).alias("sid"), F.concat(F.lit("p"), F.col("id") % 500).alias("pid"), (F.lit(at(0)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))).alias("evt_dttm"),
+        F.lit(1.0).alias("mb"), F.lit("DE").alias("cc1"),
+    )
+    profiles = spark.range(500).select(F.concat(F.lit("p"), "id").alias("profile"), F.lit("busy0").alias("sim"), F.lit(at(0)).cast("timestamp_ntz").alias("start_ts"), F.lit(None).cast("timestamp_ntz").alias("end_ts"))
+    try:
+        spark.conf.set(names[0], "false")
+        spark.conf.set(names[1], "-1")
+        sizes = [r["count"] for r in rating.repaired_usage(usage_rows, profiles).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000
