@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from simbill.llm import near_copies
@@ -60,3 +61,30 @@ def test_pairs_that_are_unlike_the_leaders_of_a_long_list_still_meet(spark, monk
     lists = nodes.selectExpr("7L as value", "struct(node, n_shingles, marks) as text", "cast(null as long) as df")
     found = {(r.a, r.b) for r in near_copies.candidates(lists, nodes, 80).collect()}
     assert found == {tuple(sorted(p)) for p in pairs}
+
+
+def test_a_long_list_gives_pairs_in_proportion_to_its_texts(spark):
+    """Forty families of texts in one list, none of them like a leader: each is gathered, but not by all of its pairs."""
+    rng = random.Random(8)
+    number = lambda: rng.getrandbits(63)
+    families, nodes = [], []
+    for _ in range(40):
+        marks, sketch = number(), [number() for _ in range(64)]
+        families.append([number() for _ in range(30)])
+        nodes += [(node, 500, marks, sorted([*sketch[:60], *(number() for _ in range(4))])) for node in families[-1]]
+    nodes = spark.createDataFrame(nodes, "node long, n_shingles long, marks long, sketch array<long>")
+    lists = nodes.selectExpr("7L as value", "struct(node, n_shingles, marks) as text", "cast(null as long) as df")
+    found = near_copies.candidates(lists, nodes, 80)
+    group = {r.node: r.root for r in near_copies.connected(found).collect()}
+    assert [group[x] for f in families for x in f] == [min(f) for f in families for _ in f]
+    assert found.count() < 2 * len(group)  # all pairs of the families would be 17,400
+
+
+def test_likeness_is_the_share_of_common_values_in_the_sketch_of_both():
+    rng = random.Random(4)
+    for _ in range(200):
+        sets = [set(rng.sample(range(150), rng.randint(1, 120))) for _ in range(2)]
+        held = [sorted(s)[: near_copies.SKETCH] for s in sets]
+        a, b = (np.array(h + [near_copies.NO_VALUE] * (near_copies.SKETCH - len(h))) for h in held)
+        union = sorted(sets[0] | sets[1])[: near_copies.SKETCH]
+        assert near_copies.likeness(a, b[None])[0] == len(set(union) & sets[0] & sets[1]) / len(union)
